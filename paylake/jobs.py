@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.functions import calendar, flags, money
-from paylake.operators import cleaning, quality, summaries
+from paylake.operators import cleaning, customers, disputes, outliers, quality, rates, sketches, summaries
 from paylake.rules import DEFAULT_RULES
 from paylake.schema import PROCESSED_SCHEMA
 from paylake.sources import csv as csv_io
 from paylake.sources import parquet as pq
 from paylake.sources.storage import new_folder
-from paylake.sources.tables import PAYMENT_CSV_LINES, load, raw_payments
+from paylake.sources.tables import DISPUTE_CASES, FX_RATES, PAYMENT_CSV_LINES, load, raw_payments
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,3 +314,83 @@ def write_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     pq.write_table(_processed(spark, data_dir), out)
     return pq.schema_report(spark, out)
 
+
+
+# --- customers --------------------------------------------------------------
+
+
+def customer_first_last_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last purchase, active days and payments per customer."""
+    return customers.first_last_purchase(_processed(spark, data_dir))
+
+
+def customer_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running euro spend and payment number of each customer over time."""
+    return customers.running_spend(_processed(spark, data_dir))
+
+
+def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value with 1-5 scores per customer."""
+    return customers.rfm_segments(_processed(spark, data_dir))
+
+
+# --- disputes and rates -----------------------------------------------------
+
+
+def dispute_case_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current dispute outcome per transaction."""
+    return disputes.case_outcomes(load(spark, data_dir, DISPUTE_CASES))
+
+
+def dispute_rate_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disputes and chargebacks per merchant as a share of its payments."""
+    return disputes.dispute_rate_by_merchant(_processed(spark, data_dir), load(spark, data_dir, DISPUTE_CASES))
+
+
+def fx_daily_rate_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rate per currency per day, gaps filled from the last known rate."""
+    return rates.daily_rate_calendar(load(spark, data_dir, FX_RATES))
+
+
+def convert_with_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed payments converted at the daily published rate of their date."""
+    return rates.convert_with_daily_rates(_processed(spark, data_dir), load(spark, data_dir, FX_RATES))
+
+
+# --- sketches and outliers --------------------------------------------------
+
+
+def approx_distinct_customers_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per merchant."""
+    return sketches.approx_distinct_customers_by_merchant(_processed(spark, data_dir))
+
+
+def approx_daily_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct paying customers per day."""
+    return sketches.approx_daily_active_customers(_processed(spark, data_dir))
+
+
+def approx_amount_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of euro amounts per category."""
+    return sketches.approx_amount_quantiles_by_category(_processed(spark, data_dir))
+
+
+def approx_median_amount_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median euro amount per country."""
+    return sketches.approx_median_amount_by_country(_processed(spark, data_dir))
+
+
+def approx_heavy_hitter_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers holding at least 1% of processed payments."""
+    return sketches.approx_heavy_hitter_customers(_processed(spark, data_dir))
+
+
+def amount_outliers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments more than three standard deviations from their category mean."""
+    return outliers.amount_outliers_by_category(_processed(spark, data_dir))
+
+
+def amount_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn each customer's usual spending and flag payments that deviate from it."""
+    processed = _processed(spark, data_dir)
+    return outliers.flag_unusual_amounts(processed, outliers.customer_spending_model(processed))

@@ -10,7 +10,7 @@ because executors cannot see a machine-local folder.
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CONF_KEY = "spark.checkpoint.dir"
 
@@ -36,3 +36,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path, unique to this call, under the shared root; Spark writers create it."""
     return f"{shared_root(spark)}/paylake/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Cuts the lineage so that later actions read the stored rows instead of
+    recomputing upstream shuffles, and a lost executor costs a re-read, not a
+    recomputation.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
