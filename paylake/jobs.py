@@ -9,7 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.functions import calendar, flags, money
-from paylake.operators import cleaning, customers, disputes, outliers, quality, rates, sketches, summaries
+from paylake.operators import (
+    cleaning,
+    customers,
+    defects,
+    disputes,
+    latest,
+    outliers,
+    quality,
+    rates,
+    sketches,
+    summaries,
+    synthetic,
+)
+from paylake.plans import end_to_end, etl, generate, incremental, publish
 from paylake.rules import DEFAULT_RULES
 from paylake.schema import PROCESSED_SCHEMA
 from paylake.sources import csv as csv_io
@@ -394,3 +407,86 @@ def amount_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each customer's usual spending and flag payments that deviate from it."""
     processed = _processed(spark, data_dir)
     return outliers.flag_unusual_amounts(processed, outliers.customer_spending_model(processed))
+
+
+# --- defects and generation -------------------------------------------------
+
+
+def _distinct_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.deduplicate(_raw(spark, data_dir))
+
+
+def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw rows with merchant NULL in 1% and customer NULL in 0.5% of rows."""
+    return defects.inject_standard_nulls(_distinct_raw(spark, data_dir))
+
+
+def inject_negative_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw rows with 0.5% of amounts negated."""
+    return defects.inject_negatives(_distinct_raw(spark, data_dir), "amount", 0.005)
+
+
+def inject_invalid_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw rows with 'XYZ' currencies and 'Crypto Potato' methods in 0.3% of rows each."""
+    return defects.inject_standard_codes(_distinct_raw(spark, data_dir))
+
+
+def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw rows plus exact copies of 2% of them."""
+    return defects.inject_duplicates(_distinct_raw(spark, data_dir), 0.02)
+
+
+def synthetic_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many seeded stand-in transactions as the raw table has rows."""
+    return synthetic.synthesize(spark, raw_payments(spark, data_dir).count())
+
+
+def generate_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthesize as many rows as the raw table, inject defects, write dirty CSV and read it back."""
+    out = new_folder(spark, "generated_csv")
+    back, written = generate.generate(spark, raw_payments(spark, data_dir).count(), out)
+    print(f"generate_stage: wrote {written} rows")
+    return back
+
+
+# --- whole stages -----------------------------------------------------------
+
+
+def etl_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit, clean, enrich, write and verify the processed table; returns it as written."""
+    out = new_folder(spark, "processed")
+    result = etl.run_etl(spark, raw_payments(spark, data_dir), out)
+    print(f"etl_stage: audit {result.audit}; funnel {result.funnel}; verified {result.verification.rows} rows")
+    return spark.read.parquet(result.processed_path)
+
+
+def publish_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the processed table, read it back and write the six summaries; returns rows per summary."""
+    root = new_folder(spark, "analytics")
+    result = etl.run_etl(spark, raw_payments(spark, data_dir), f"{root}/processed")
+    paths = publish.publish(spark.read.parquet(result.processed_path), root)
+    return publish.written_rows(spark, paths)
+
+
+def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw files to audit, processed table and six summaries in one restartable job."""
+    return end_to_end.run_pipeline(spark, raw_payments(spark, data_dir), new_folder(spark, "end_to_end"))
+
+
+def incremental_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the raw files batch by batch (about four batches) and return the final processed table."""
+    raw = raw_payments(spark, data_dir)
+    files = raw.select("source_file").distinct().count()
+    store = new_folder(spark, "incremental")
+    incremental.ingest_all(spark, raw, store, max(1, -(-files // 4)))
+    return incremental.processed_table(spark, store)
+
+
+def latest_record_per_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest delivered record per transaction id, merged in two arrival halves."""
+    raw = raw_payments(spark, data_dir)
+    cut = raw.agg(F.percentile_approx("ingested_at", 0.5).alias("c")).first()["c"]
+    if cut is None:
+        return latest.latest_records(raw)
+    first = latest.latest_records(raw.where(F.col("ingested_at") < F.lit(cut)))
+    return latest.merge_latest(first, raw.where(F.col("ingested_at") >= F.lit(cut)))

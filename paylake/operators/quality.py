@@ -52,9 +52,11 @@ def record_counts(raw: DataFrame, extra_keys=()) -> DataFrame:
     return raw.groupBy(*extra_keys, *BUSINESS_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
 
 
-def quality_pass(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row with every audit count and every funnel count, from one scan of the raw rows."""
-    counted = record_counts(raw)
+def pass_aggregates(rules: Rules = DEFAULT_RULES) -> list[Column]:
+    """Audit and funnel counts as aggregates over distinct records with copy count ``n``.
+
+    Usable in ``agg`` or in ``observe`` (they hold no distinct aggregates).
+    """
     n = F.col("n")
     currency_ok = valid_currency(F.col("currency"), rules)
     amount_ok = is_finite_positive(F.col("amount"))
@@ -66,7 +68,12 @@ def quality_pass(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         F.count_if(currency_ok).alias("valid_currency"),
         F.count_if(currency_ok & amount_ok).alias("positive_amount"),
     ]
-    return counted.agg(*aggs)
+    return aggs
+
+
+def quality_pass(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row with every audit count and every funnel count, from one scan of the raw rows."""
+    return record_counts(raw).agg(*pass_aggregates(rules))
 
 
 def audit_report(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -91,6 +98,11 @@ def count_duplicates(raw: DataFrame) -> DataFrame:
     return counted.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
 
 
+def funnel_rows(counts: dict) -> list[tuple]:
+    """(stage, rows) pairs from a dict of pass counts."""
+    return [(stage, int(counts[src] or 0)) for stage, src in zip(FUNNEL_STAGES, _FUNNEL_SOURCES)]
+
+
 def funnel_from(pass_row: DataFrame) -> DataFrame:
     """Stage and row count, one row per cleaning step, from :func:`quality_pass`'s row."""
     pairs = ", ".join(f"'{s}', `{c}`" for s, c in zip(FUNNEL_STAGES, _FUNNEL_SOURCES))
