@@ -15,6 +15,7 @@ from paylake.operators import (
     defects,
     disputes,
     latest,
+    models,
     outliers,
     quality,
     rates,
@@ -490,3 +491,34 @@ def latest_record_per_transaction(spark: SparkSession, data_dir: str) -> DataFra
         return latest.latest_records(raw)
     first = latest.latest_records(raw.where(F.col("ingested_at") < F.lit(cut)))
     return latest.merge_latest(first, raw.where(F.col("ingested_at") >= F.lit(cut)))
+
+
+# --- models ---------------------------------------------------------------------
+
+
+def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers clustered into spending segments by count, spend and timing features."""
+    return models.customer_segments(_processed(spark, data_dir))
+
+
+def chargeback_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the chargeback classifier, save it, and report held-out ROC AUC."""
+    trained = models.train_chargeback_model(_processed(spark, data_dir), load(spark, data_dir, DISPUTE_CASES))
+    path = new_folder(spark, "chargeback_model")
+    trained.model.write().overwrite().save(path)
+    return spark.createDataFrame(
+        [(trained.train_rows, trained.test_rows, trained.test_auc, trained.base_rate, path)],
+        "train_rows bigint, test_rows bigint, test_auc double, base_rate double, model_path string",
+    )
+
+
+def chargeback_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chargeback probability of every processed payment from a freshly trained model."""
+    processed = _processed(spark, data_dir)
+    trained = models.train_chargeback_model(processed, load(spark, data_dir, DISPUTE_CASES))
+    return models.score_chargebacks(trained.model, processed)
+
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day euro revenue forecast per merchant from its daily history."""
+    return models.forecast_daily_revenue(_processed(spark, data_dir), 7)
