@@ -179,7 +179,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _written_summary(name: str, build, order):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         out = new_folder(spark, name)
-        pq.write_ordered(build(_processed(spark, data_dir)), out, order)
+        pq.write_ordered(build(_processed(spark, data_dir)), out, order())
         return spark.read.parquet(out)
 
     job.__name__ = name
@@ -187,21 +187,17 @@ def _written_summary(name: str, build, order):
     return job
 
 
-merchant_summary = _written_summary(
-    "merchant_summary", summaries.merchant_summary, summaries.measure_order(summaries.REVENUE, "merchant")
-)
-category_summary = _written_summary(
-    "category_summary", summaries.category_summary, summaries.measure_order(summaries.REVENUE, "category")
-)
-country_summary = _written_summary(
-    "country_summary", summaries.country_summary, summaries.measure_order(summaries.REVENUE, "country")
-)
-payment_summary = _written_summary(
-    "payment_summary", summaries.payment_summary, summaries.measure_order(summaries.COUNT, "payment_method")
-)
-time_summary = _written_summary("time_summary", summaries.time_summary, summaries.TIME_ORDER)
+def _by(measure: str, key: str):
+    return lambda: summaries.measure_order(measure, key)
+
+
+merchant_summary = _written_summary("merchant_summary", summaries.merchant_summary, _by(summaries.REVENUE, "merchant"))
+category_summary = _written_summary("category_summary", summaries.category_summary, _by(summaries.REVENUE, "category"))
+country_summary = _written_summary("country_summary", summaries.country_summary, _by(summaries.REVENUE, "country"))
+payment_summary = _written_summary("payment_summary", summaries.payment_summary, _by(summaries.COUNT, "payment_method"))
+time_summary = _written_summary("time_summary", summaries.time_summary, summaries.time_order)
 customer_summary = _written_summary(
-    "customer_summary", summaries.customer_summary, summaries.measure_order("total_spent_eur", "customer_id")
+    "customer_summary", summaries.customer_summary, _by("total_spent_eur", "customer_id")
 )
 
 

@@ -90,14 +90,16 @@ def payment_summary(processed: DataFrame) -> DataFrame:
     return order_by_measure(summarize(processed, "payment_method"), COUNT, "payment_method")
 
 
-TIME_ORDER = [F.col("day_number").asc(), F.col("hour").asc_nulls_first(), F.col("day_of_week").asc()]
+def time_order() -> list:
+    """Chronological order of weekday-hour slots: day number, then hour with NULL first."""
+    return [F.col("day_number").asc(), F.col("hour").asc_nulls_first(), F.col("day_of_week").asc()]
 
 
 def time_summary(processed: DataFrame) -> DataFrame:
     """Count, total and mean per (weekday, weekend flag, hour), Monday 00 first."""
     s = summarize(processed, ["day_of_week", "is_weekend", "hour"])
     s = s.withColumn("day_number", calendar.day_number(F.col("day_of_week")))
-    return s.orderBy(*TIME_ORDER)
+    return s.orderBy(*time_order())
 
 
 def customer_totals(processed: DataFrame, keep_exact: bool = False) -> DataFrame:
@@ -223,7 +225,7 @@ def sort_by_measure(summary: DataFrame, measure: str = REVENUE, key: str = "merc
 
 def sort_chronological(time_rows: DataFrame) -> DataFrame:
     """Positions of weekday-hour slots in chronological order, Monday 00 first."""
-    w = Window.orderBy(*TIME_ORDER)
+    w = Window.orderBy(*time_order())
     return time_rows.select(
         F.row_number().over(w).cast("int").alias("position"),
         "day_number",

@@ -26,7 +26,7 @@ def summary_specs(rules: Rules = DEFAULT_RULES) -> dict:
     """Name -> (builder, row order) of each published summary."""
     return {
         "merchant_summary": (summaries.merchant_summary, summaries.measure_order(summaries.REVENUE, "merchant")),
-        "time_summary": (summaries.time_summary, summaries.TIME_ORDER),
+        "time_summary": (summaries.time_summary, summaries.time_order()),
         "category_summary": (summaries.category_summary, summaries.measure_order(summaries.REVENUE, "category")),
         "country_summary": (summaries.country_summary, summaries.measure_order(summaries.REVENUE, "country")),
         "payment_summary": (
