@@ -15,8 +15,9 @@ def is_international(country: Column, home: str = "Netherlands") -> Column:
 
 
 def is_finite_positive(amount: Column) -> Column:
-    """True for a finite amount strictly above zero; NULL, NaN and infinities are false."""
-    return F.coalesce(
-        (amount > F.lit(0.0)) & ~F.isnan(amount) & (amount != F.lit(float("inf"))),
-        F.lit(False),
-    )
+    """True for a finite amount strictly above zero; false for NaN and infinities, NULL for NULL.
+
+    Written without ``coalesce`` so that, used as a filter, ``amount > 0`` reaches
+    the Parquet scan as a pushed predicate (a NULL result drops the row anyway).
+    """
+    return (amount > F.lit(0.0)) & ~F.isnan(amount) & (amount != F.lit(float("inf")))

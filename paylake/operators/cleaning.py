@@ -28,8 +28,11 @@ def deduplicate(df: DataFrame) -> DataFrame:
 
 
 def valid_currency(currency: Column, rules: Rules = DEFAULT_RULES) -> Column:
-    """True for an allow-listed code, compared exactly (case and blanks count); NULL is false."""
-    return F.coalesce(currency.isin(*rules.currencies), F.lit(False))
+    """True for an allow-listed code, compared exactly (case and blanks count); NULL for NULL.
+
+    A plain ``IN`` predicate, so a filter on it is pushed into the Parquet scan.
+    """
+    return currency.isin(*rules.currencies)
 
 
 def keep_currencies(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
