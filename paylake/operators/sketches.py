@@ -1,9 +1,11 @@
 """Approximate aggregates in bounded memory per group.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
-use Spark's mergeable quantile summaries (``percentile_approx``); both keep a
-fixed-size sketch per group that merges map-side, so a group holding a large
-share of rows costs no more memory than a small one. Heavy hitters use the
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``):
+small groups stay in an exact-ish list mode and large ones in at most
+``2^lgK`` registers, so memory per group is bounded (16 KB at lgK 14) and the
+relative standard error is about 0.8%. Quantiles use Spark's mergeable
+quantile summaries (``percentile_approx``). Both merge map-side, so a group
+holding a large share of rows costs no more memory than a small one. Heavy hitters use the
 frequent-items summary (at most ``1 / support`` counters per partition) to
 find candidates, then count only those candidates exactly.
 """
@@ -13,17 +15,16 @@ from pyspark.sql import functions as F
 
 from paylake.functions.calendar import event_date
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.02
+# Size of the distinct-count sketches: 2^14 registers, about 0.8% relative error.
+DISTINCT_LG_K = 14
 # Quantile sketch accuracy: rank error at most 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_customers_by(df: DataFrame, key) -> DataFrame:
     """Estimated distinct non-NULL customers per key."""
-    return df.groupBy(key).agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("long").alias("customers")
-    )
+    sketch = F.hll_sketch_agg("customer_id", DISTINCT_LG_K)
+    return df.groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("long").alias("customers"))
 
 
 def approx_distinct_customers_by_merchant(processed: DataFrame) -> DataFrame:
