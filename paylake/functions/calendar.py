@@ -70,6 +70,21 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(days)
 
 
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal for a naive datetime.
+
+    ``lit(datetime)`` builds a zoned TIMESTAMP, which a cast to
+    ``timestamp_ntz`` would shift by the session's offset; going through the
+    text form keeps the wall-clock value.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def hour_start(ts: Column) -> Column:
-    """Start of the clock hour holding a zone-less timestamp."""
-    return F.date_trunc("hour", ts)
+    """Start of the clock hour holding a zone-less timestamp, as a zone-less timestamp.
+
+    Built from the wall-clock parts: ``date_trunc`` would return a zoned
+    timestamp and move a time inside a daylight-saving gap to the next hour.
+    """
+    zero = F.lit(0)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), zero, zero)
