@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from paylake.functions.calendar import event_date, hour_start
 from paylake.functions.money import MONEY
 from paylake.operators.cleaning import PROCESSED_SQL
-from paylake.operators.ranking import count_below_above
+from paylake.operators.ranking import count_below_above, range_cuts
 from paylake.sources.storage import materialize
 
 SCORE_LEVELS = 5
@@ -107,9 +107,14 @@ def rfm_segments(processed: DataFrame, as_of: date = date(2026, 1, 1)) -> DataFr
             "customer_id", "recency_days", "frequency", "monetary",
             *[F.lit(None).cast("int").alias(s) for s in ("r_score", "f_score", "m_score")],
         )
-    rec = count_below_above(per, "recency_days").select("recency_days", F.col("n_above").alias("_r_above"))
-    freq = count_below_above(per, "frequency").select("frequency", F.col("n_below").alias("_f_below"))
-    mon = count_below_above(per, "_money").select("_money", F.col("n_below").alias("_m_below"))
+    cuts = range_cuts(per, ["recency_days", "frequency", "_money"])
+    rec = count_below_above(per, "recency_days", splits=cuts["recency_days"]).select(
+        "recency_days", F.col("n_above").alias("_r_above")
+    )
+    freq = count_below_above(per, "frequency", splits=cuts["frequency"]).select(
+        "frequency", F.col("n_below").alias("_f_below")
+    )
+    mon = count_below_above(per, "_money", splits=cuts["_money"]).select("_money", F.col("n_below").alias("_m_below"))
 
     def score(count_col):
         return (F.lit(1) + F.floor(F.lit(SCORE_LEVELS) * count_col / F.lit(n))).cast("int")

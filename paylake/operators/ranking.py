@@ -16,21 +16,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def _boundaries(values: DataFrame, column: str, ranges: int) -> list[float]:
+def range_cuts(df: DataFrame, columns, ranges: int = 64) -> dict:
+    """Sampled boundaries cutting each numeric column into about ``ranges`` equal-count ranges.
+
+    One pass computes the cuts of all columns; the result holds at most
+    ``ranges + 1`` numbers per column.
+    """
+    columns = list(columns)
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = values.approxQuantile(column, probs, 0.001) if ranges > 1 else []
-    inner = sorted({float(c) for c in cuts if c is not None})
-    return [float("-inf"), *inner, float("inf")]
+    cast = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    found = cast.approxQuantile(columns, probs, 0.001) if ranges > 1 else [[] for _ in columns]
+    out = {}
+    for c, cuts in zip(columns, found):
+        inner = sorted({float(x) for x in cuts if x is not None})
+        out[c] = [float("-inf"), *inner, float("inf")]
+    return out
 
 
-def count_below_above(df: DataFrame, column: str, ranges: int = 64) -> DataFrame:
+def count_below_above(df: DataFrame, column: str, ranges: int = 64, splits: list | None = None) -> DataFrame:
     """Per distinct non-NULL value of a numeric ``column``: rows with a smaller and with a larger value.
 
     Returns ``column, n_below, n_above`` with one row per distinct value.
+    ``splits`` (from :func:`range_cuts`) saves the sampling pass.
     """
     counted = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
     counted = counted.withColumn("_v", F.col(column).cast("double"))
-    splits = _boundaries(counted, "_v", ranges)
+    if splits is None:
+        splits = range_cuts(df.where(F.col(column).isNotNull()), [column], ranges)[column]
     bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_range", handleInvalid="keep").transform(counted)
     per_range = bucketed.groupBy("_range").agg(F.sum("_n").alias("_range_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

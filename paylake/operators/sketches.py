@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylake.functions.calendar import event_date
+from paylake.sources.storage import materialize
 
 # Size of the distinct-count sketches: 2^14 registers, about 0.8% relative error.
 DISTINCT_LG_K = 14
@@ -63,7 +64,9 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:
     values); those candidates are then counted exactly in one filtered
     aggregation, so the reported counts are exact.
     """
-    keyed = df.select(F.col(column).alias("_k"))
+    # The key column is read three times (count, frequent items, exact counts);
+    # storing it once spares recomputing the input's upstream shuffles.
+    keyed = materialize(df.select(F.col(column).alias("_k")))
     total = keyed.count()
     support = max(share * 0.9, 1e-4)
     found = keyed.stat.freqItems(["_k"], support).first()

@@ -57,10 +57,14 @@ def run_pipeline(
     verify_table(spark, paths["processed"])
 
     stored = spark.read.parquet(paths["processed"])
-    for name in SUMMARY_NAMES:
-        if not completed(spark, paths[name]):
-            publish(stored, root, rules, names=(name,))
-        checkpoint(name)
+    missing = [n for n in SUMMARY_NAMES if not completed(spark, paths[n])]
+    if stop_after is None:
+        publish(stored, root, rules, names=missing)
+    else:
+        for name in SUMMARY_NAMES:
+            if name in missing:
+                publish(stored, root, rules, names=(name,))
+            checkpoint(name)
     return written_counts(spark, paths)
 
 

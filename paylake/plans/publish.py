@@ -5,6 +5,8 @@ its sixteen columns) and one partial-then-final aggregation; the results are
 bounded by the number of groups and are written as single ordered files.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,13 +43,20 @@ def summary_specs(rules: Rules = DEFAULT_RULES) -> dict:
 
 
 def publish(processed: DataFrame, root: str, rules: Rules = DEFAULT_RULES, names=SUMMARY_NAMES) -> dict:
-    """Write each summary to ``<root>/<name>``, replacing earlier output; returns name -> path."""
+    """Write each summary to ``<root>/<name>``, replacing earlier output; returns name -> path.
+
+    The summaries are independent Spark jobs over the same table, submitted
+    together from a few driver threads so the scheduler can overlap them.
+    """
     specs = summary_specs(rules)
-    paths = {}
-    for name in names:
+
+    def write(name):
         build, order = specs[name]
-        paths[name] = write_ordered(build(processed), f"{root.rstrip('/')}/{name}", order)
-    return paths
+        return name, write_ordered(build(processed), f"{root.rstrip('/')}/{name}", order)
+
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        return dict(pool.map(write, names))
 
 
 def written_rows(spark: SparkSession, paths: dict, label: str = "summary") -> DataFrame:
