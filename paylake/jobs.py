@@ -467,7 +467,7 @@ def publish_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw files to audit, processed table and six summaries in one restartable job."""
-    return end_to_end.run_pipeline(spark, raw_payments(spark, data_dir), new_folder(spark, "end_to_end"))
+    return end_to_end.run_end_to_end(spark, raw_payments(spark, data_dir), new_folder(spark, "end_to_end"))
 
 
 def incremental_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def output_paths(root: str) -> dict:
     return {name: f"{root}/{name}" for name in OUTPUTS}
 
 
-def run_pipeline(
+def run_end_to_end(
     spark: SparkSession,
     raw: DataFrame,
     root: str,

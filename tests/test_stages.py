@@ -14,13 +14,13 @@ def _rows(df):
 
 def test_restart_after_a_stop_gives_the_same_outputs(spark, small, scratch):
     raw = raw_payments(spark, small)
-    whole = _rows(end_to_end.run_pipeline(spark, raw, f"{scratch}/once"))
+    whole = _rows(end_to_end.run_end_to_end(spark, raw, f"{scratch}/once"))
     for stop in ("processed", "audit", "country_summary"):
         root = f"{scratch}/resumed-{stop}"
         with pytest.raises(end_to_end.Interrupted):
-            end_to_end.run_pipeline(spark, raw, root, stop_after=stop)
-        assert _rows(end_to_end.run_pipeline(spark, raw, root)) == whole
-    again = end_to_end.run_pipeline(spark, raw, f"{scratch}/once")
+            end_to_end.run_end_to_end(spark, raw, root, stop_after=stop)
+        assert _rows(end_to_end.run_end_to_end(spark, raw, root)) == whole
+    again = end_to_end.run_end_to_end(spark, raw, f"{scratch}/once")
     assert _rows(again) == whole
     merchants = spark.read.parquet(f"{scratch}/once/merchant_summary").collect()
     assert [r.total_revenue_eur for r in merchants] == sorted((r.total_revenue_eur for r in merchants), reverse=True)
