@@ -518,3 +518,26 @@ def chargeback_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day euro revenue forecast per merchant from its daily history."""
     return models.forecast_daily_revenue(_processed(spark, data_dir), 7)
+
+
+# --- further analyses -----------------------------------------------------------
+
+
+def invalid_code_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Off-domain values of each coded raw column with their row counts."""
+    return quality.invalid_code_values(raw_payments(spark, data_dir))
+
+
+def merchant_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant names that differ only by case or blanks."""
+    return quality.merchant_name_variants(raw_payments(spark, data_dir))
+
+
+def fx_rate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed-rate against daily-rate euro totals per currency and month."""
+    return rates.fixed_rate_impact(_processed(spark, data_dir), load(spark, data_dir, FX_RATES))
+
+
+def revenue_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the daily revenue forecast against a trailing-mean baseline."""
+    return models.backtest_forecast(_processed(spark, data_dir), 7)

@@ -261,3 +261,84 @@ SELECT arrival_date, CAST(count(*) AS BIGINT) AS raw_rows,
        max(delay_us) / 3600000000.0 AS max_delay_hours
 FROM d GROUP BY arrival_date
 """
+
+
+# ---------------------------------------------------------------------------
+# Code inventory and merchant name variants.
+# ---------------------------------------------------------------------------
+
+# Valid values of the coded columns of a raw record.
+CODE_DOMAINS = {
+    "currency": ("EUR", "USD", "INR"),
+    "payment_method": ("Credit Card", "Debit Card", "Net Banking"),
+    "country": ("India", "Netherlands", "Germany", "United Kingdom", "United States"),
+    "device": ("Mobile", "Desktop", "Tablet"),
+    "category": ("Shopping", "Food", "Transport", "Entertainment", "Healthcare", "Travel", "Bills"),
+}
+
+
+def invalid_code_values(raw: DataFrame, domains: dict = CODE_DOMAINS) -> DataFrame:
+    """Every off-domain value (NULL included) of each coded column with its raw row count.
+
+    One scan: each row is unfolded into (column, value) pairs, off-domain pairs
+    are kept and counted with a partial aggregation.
+    """
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in domains])
+    ).alias("p")
+    off = None
+    for c, values in domains.items():
+        cond = (F.col("p.column_name") == F.lit(c)) & ~F.coalesce(F.col("p.value").isin(*values), F.lit(False))
+        off = cond if off is None else off | cond
+    return (
+        raw.select(pairs)
+        .where(off)
+        .groupBy(F.col("p.column_name").alias("column_name"), F.col("p.value").alias("value"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
+def name_key(name: Column) -> Column:
+    """Merchant name compared without case, surrounding blanks or repeated inner blanks."""
+    return F.lower(F.regexp_replace(F.trim(name), r"\s+", " "))
+
+
+def merchant_name_variants(raw: DataFrame) -> DataFrame:
+    """Merchant names that differ only by case or blanks: variant count, rows and two sample spellings."""
+    named = raw.where(F.col("merchant").isNotNull()).select(name_key(F.col("merchant")).alias("name_key"), "merchant")
+    return (
+        named.groupBy("name_key")
+        .agg(
+            F.count_distinct("merchant").alias("variants"),
+            F.count(F.lit(1)).alias("rows"),
+            F.min("merchant").alias("first_spelling"),
+            F.max("merchant").alias("last_spelling"),
+        )
+        .where(F.col("variants") > 1)
+    )
+
+
+def _code_sql() -> str:
+    parts = []
+    for c, values in CODE_DOMAINS.items():
+        listed = ", ".join("'" + v + "'" for v in values)
+        parts.append(
+            f"SELECT '{c}' AS column_name, {c} AS value FROM payment_raw WHERE {c} IS NULL OR {c} NOT IN ({listed})"
+        )
+    union = " UNION ALL ".join(parts)
+    return (
+        f"SELECT column_name, value, CAST(count(*) AS BIGINT) AS rows FROM ({union}) x GROUP BY column_name, value"
+    )
+
+
+INVALID_CODE_VALUES_SQL = _code_sql()
+
+MERCHANT_NAME_VARIANTS_SQL = r"""
+WITH n AS (
+  SELECT lower(regexp_replace(trim(merchant), '\s+', ' ', 'g')) AS name_key, merchant
+  FROM payment_raw WHERE merchant IS NOT NULL
+)
+SELECT name_key, CAST(count(DISTINCT merchant) AS BIGINT) AS variants, CAST(count(*) AS BIGINT) AS rows,
+       min(merchant) AS first_spelling, max(merchant) AS last_spelling
+FROM n GROUP BY name_key HAVING count(DISTINCT merchant) > 1
+"""

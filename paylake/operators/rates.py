@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from paylake.functions.calendar import event_date
-from paylake.functions.money import convert_at
-from paylake.operators.cleaning import PROCESSED_SQL, cents_sql
+from paylake.functions.money import MONEY, convert_at, to_eur
+from paylake.operators.cleaning import EUR_AMOUNT_SQL, PROCESSED_SQL, cents_sql
 
 
 def kept_rates(fx: DataFrame) -> DataFrame:
@@ -93,3 +93,55 @@ SELECT p.transaction_id, p."timestamp", p.currency, p.amount, k.rate_date, k.rat
        {cents_sql('p.amount * k.rate_to_eur')} AS amount_eur_daily
 FROM p ASOF LEFT JOIN kept k ON p.currency = k.currency AND p.d >= k.rate_date
 """
+
+
+def fixed_rate_impact(processed: DataFrame, fx: DataFrame) -> DataFrame:
+    """Per currency and month: euro totals at the fixed reference rates and at the daily published rates.
+
+    Shows how far the fixed conversion drifts from the market rate. Both totals
+    cover the same payments, those with a daily rate; the others are counted in
+    ``without_daily_rate``. Month is that of the payment's wall-clock date
+    (NULL for payments without a time).
+    """
+    rows = convert_with_daily_rates(processed, fx)
+    has_rate = F.col("amount_eur_daily").isNotNull()
+    fixed = to_eur(F.col("amount"), F.col("currency"))
+    return (
+        rows.select(
+            "currency",
+            F.trunc(event_date(F.col("timestamp")), "month").alias("month"),
+            has_rate.alias("_has"),
+            F.when(has_rate, fixed).cast(MONEY).alias("_fixed"),
+            F.col("amount_eur_daily").cast(MONEY).alias("_daily"),
+        )
+        .groupBy("currency", "month")
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.count_if(~F.col("_has")).alias("without_daily_rate"),
+            F.sum("_fixed").alias("_f"),
+            F.sum("_daily").alias("_d"),
+        )
+        .select(
+            "currency",
+            "month",
+            "payments",
+            "without_daily_rate",
+            F.col("_f").cast("double").alias("fixed_rate_eur"),
+            F.col("_d").cast("double").alias("daily_rate_eur"),
+            (F.col("_f") - F.col("_d")).cast("double").alias("difference_eur"),
+        )
+    )
+
+
+FIXED_RATE_IMPACT_SQL = f"""
+WITH c AS ({CONVERT_WITH_DAILY_RATES_SQL})
+SELECT currency, CAST(date_trunc('month', CAST("timestamp" AS DATE)) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS payments,
+       CAST(count(*) FILTER (WHERE amount_eur_daily IS NULL) AS BIGINT) AS without_daily_rate,
+       CAST(sum(CAST(CASE WHEN amount_eur_daily IS NOT NULL THEN {EUR_AMOUNT_SQL} END AS DECIMAL(20,2))) AS DOUBLE)
+         AS fixed_rate_eur,
+       CAST(sum(CAST(amount_eur_daily AS DECIMAL(20,2))) AS DOUBLE) AS daily_rate_eur,
+       CAST(sum(CAST(CASE WHEN amount_eur_daily IS NOT NULL THEN {EUR_AMOUNT_SQL} END AS DECIMAL(20,2)))
+            - sum(CAST(amount_eur_daily AS DECIMAL(20,2))) AS DOUBLE) AS difference_eur
+FROM c GROUP BY ALL
+"""
