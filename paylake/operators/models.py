@@ -21,6 +21,20 @@ from paylake.functions.calendar import event_date
 from paylake.functions.hashing import uniform
 from paylake.functions.money import MONEY
 from paylake.operators.disputes import case_outcomes
+from paylake.sources.storage import new_folder
+
+
+def stored(model: PipelineModel, spark) -> PipelineModel:
+    """Save a fitted model to the shared folder and continue with the stored copy.
+
+    A freshly fitted model keeps its training summary, which refers to the
+    session; once the session has used observed metrics that reference cannot
+    be shipped to tasks. The stored copy has no summary, can be reused by later
+    jobs, and scores the same.
+    """
+    path = new_folder(spark, "model")
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
 
 # --- customer segments ---------------------------------------------------------
 
@@ -64,7 +78,7 @@ def customer_segments(processed: DataFrame, k: int = 5, seed: int = 42) -> DataF
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=50),
         ]
     )
-    model = pipeline.fit(features)
+    model = stored(pipeline.fit(features), processed.sparkSession)
     out = model.transform(features)
     return out.select(
         "customer_id",
@@ -132,7 +146,7 @@ def train_chargeback_model(processed: DataFrame, cases: DataFrame) -> Chargeback
     data = labelled_disputes(processed, cases)
     train = data.where(~F.col("is_test"))
     test = data.where(F.col("is_test"))
-    model = _classifier().fit(train)
+    model = stored(_classifier().fit(train), processed.sparkSession)
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
     stats = data.groupBy("is_test").agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate")).collect()
