@@ -73,13 +73,14 @@ PARTITION_COLUMN = "event_date"
 def write_by_event_date(df: DataFrame, path: str) -> str:
     """Write rows into one folder per event date (NULL timestamps share one folder).
 
-    Rows are range-partitioned on the timestamp first, so each task writes a
-    contiguous run of dates (few files per folder) and a date holding many rows
-    is split across several tasks instead of landing in one.
+    Rows are range-partitioned on (timestamp, transaction_id) first, so each
+    task writes a contiguous run of dates (few files per folder), and a date,
+    or even a single instant, holding many rows is split across several tasks
+    instead of landing in one.
     """
     dated = df.withColumn(PARTITION_COLUMN, event_date(F.col("timestamp")))
     (
-        dated.repartitionByRange(F.col("timestamp"))
+        dated.repartitionByRange(F.col("timestamp"), F.col("transaction_id"))
         .write.mode("overwrite")
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
