@@ -46,3 +46,17 @@ def test_incremental_resumes_after_an_uncommitted_batch(spark, small, scratch):
     partial_rows.write.mode("overwrite").parquet(f"{scratch}/processed/batch=1")
     incremental.ingest_all(spark, raw, scratch, 200)
     assert _rows(incremental.processed_table(spark, scratch)) == _rows(cleaning.process(raw))
+
+
+def test_date_partitioned_write_round_trip(spark, odd, scratch):
+    from paylake.schema import PROCESSED_SCHEMA
+    from paylake.sources import parquet as pq
+
+    processed = cleaning.process(raw_payments(spark, odd))
+    pq.write_by_event_date(processed, scratch)
+    back = pq.read_by_event_date(spark, scratch, PROCESSED_SCHEMA)
+    assert _rows(back.drop("event_date")) == _rows(processed)
+    assert back.where(F.col("event_date").isNull() != F.col("timestamp").isNull()).count() == 0
+    assert back.where(F.to_date("timestamp") != F.col("event_date")).count() == 0
+    one_day = back.where(F.col("event_date") == F.lit("2025-03-30").cast("date"))
+    assert "PartitionFilters: [isnotnull(event_date" in one_day._jdf.queryExecution().executedPlan().toString()
