@@ -1,7 +1,6 @@
 """Fifteen hand-made raw rows covering the cleaning and summary edge cases."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from paylake.operators import cleaning, quality, summaries
 from paylake.plans import etl
