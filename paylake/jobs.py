@@ -541,3 +541,13 @@ def fx_rate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out error of the daily revenue forecast against a trailing-mean baseline."""
     return models.backtest_forecast(_processed(spark, data_dir), 7)
+
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers per month by first-purchase cohort."""
+    return customers.retention_cohorts(_processed(spark, data_dir))
+
+
+def chargeback_rate_by_claim_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disputes, chargebacks and chargeback rate per claim reason."""
+    return disputes.chargeback_rate_by_claim_reason(load(spark, data_dir, DISPUTE_CASES))

@@ -172,3 +172,40 @@ SELECT p.customer_id, p.recency_days, p.frequency, CAST(p.m AS DOUBLE) AS moneta
        CAST(1 + floor(5 * (SELECT count(*) FROM per q WHERE q.m < p.m) / (SELECT n FROM n)) AS INTEGER) AS m_score
 FROM per p
 """
+
+
+def retention_cohorts(processed: DataFrame) -> DataFrame:
+    """Customers active in each month, by the month of their first purchase (cohort).
+
+    One row per (cohort_month, activity_month) with ``months_since`` and the
+    number of distinct known customers of the cohort active that month. The
+    per-customer months are distinct (customer, month) pairs, so a customer
+    with many payments counts once per month and costs one row per month.
+    """
+    active = (
+        processed.where(F.col("customer_id").isNotNull() & F.col("timestamp").isNotNull())
+        .select("customer_id", F.trunc(event_date(F.col("timestamp")), "month").alias("activity_month"))
+        .distinct()
+    )
+    cohorts = active.groupBy("customer_id").agg(F.min("activity_month").alias("cohort_month"))
+    return (
+        active.join(cohorts, "customer_id")
+        .groupBy("cohort_month", "activity_month")
+        .agg(F.count(F.lit(1)).alias("customers"))
+        .withColumn("months_since", F.months_between("activity_month", "cohort_month").cast("int"))
+        .select("cohort_month", "activity_month", "months_since", "customers")
+    )
+
+
+RETENTION_COHORTS_SQL = f"""
+WITH processed AS ({PROCESSED_SQL}),
+active AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', CAST("timestamp" AS DATE)) AS DATE) AS activity_month
+  FROM processed WHERE customer_id IS NOT NULL AND "timestamp" IS NOT NULL
+),
+cohorts AS (SELECT customer_id, min(activity_month) AS cohort_month FROM active GROUP BY customer_id)
+SELECT c.cohort_month, a.activity_month, CAST(datediff('month', c.cohort_month, a.activity_month) AS INTEGER)
+       AS months_since, CAST(count(*) AS BIGINT) AS customers
+FROM active a JOIN cohorts c USING (customer_id)
+GROUP BY c.cohort_month, a.activity_month
+"""

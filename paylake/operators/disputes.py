@@ -70,3 +70,33 @@ SELECT merchant, CAST(count(*) AS BIGINT) AS payments,
 FROM processed p LEFT JOIN o USING (transaction_id)
 GROUP BY merchant
 """
+
+
+def chargeback_rate_by_claim_reason(cases: DataFrame) -> DataFrame:
+    """Disputed payments, chargebacks and chargeback rate per claim reason of the current case.
+
+    Reasons are compared without case or surrounding blanks; a missing reason
+    is its own group.
+    """
+    outcomes = case_outcomes(cases).withColumn("claim_reason", F.lower(F.trim(F.col("claim_reason"))))
+    return (
+        outcomes.groupBy("claim_reason")
+        .agg(
+            F.count(F.lit(1)).alias("disputed"),
+            F.count_if(F.coalesce(F.col("chargeback"), F.lit(False))).alias("chargebacks"),
+        )
+        .withColumn("chargeback_rate", F.col("chargebacks") / F.col("disputed"))
+    )
+
+
+CHARGEBACK_RATE_BY_CLAIM_REASON_SQL = """
+WITH o AS (
+  SELECT transaction_id, arg_max(chargeback, (opened_at, case_id)) AS chargeback,
+         lower(trim(arg_max(claim_reason, (opened_at, case_id)))) AS claim_reason
+  FROM dispute_cases GROUP BY transaction_id
+)
+SELECT claim_reason, CAST(count(*) AS BIGINT) AS disputed,
+       CAST(count(*) FILTER (WHERE chargeback) AS BIGINT) AS chargebacks,
+       count(*) FILTER (WHERE chargeback) / count(*) AS chargeback_rate
+FROM o GROUP BY claim_reason
+"""
