@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from paylake.functions.calendar import event_date, hour_start
+from paylake.functions.calendar import event_date
 from paylake.functions.money import MONEY
 from paylake.operators.cleaning import PROCESSED_SQL
 from paylake.operators.ranking import count_below_above, range_cuts
@@ -35,41 +35,61 @@ def running_spend(processed: DataFrame) -> DataFrame:
     """Each payment with its customer's running euro spend and payment number up to its time.
 
     Rows with equal timestamps include each other, and NULL timestamps come
-    first. The running value is the total of the customer's earlier hours plus
-    a window over the payment's own (customer, hour) slice.
+    first. The work never puts one customer, or one busy hour of a customer,
+    into a single task:
+
+    1. payments fold to one row per (customer, timestamp) with count and exact
+       total (map-side combine absorbs repeated instants);
+    2. those keys are range-partitioned on (customer, timestamp), so every task
+       holds a similar number of them however they spread over customers, and
+       the range ids are pinned by writing the keys to the checkpoint folder;
+    3. running values are computed within each (customer, range) and shifted
+       by the totals of the customer's earlier ranges, a table of at most
+       (number of ranges) rows per customer;
+    4. the values are joined back to the payments on (customer, timestamp).
     """
     rows = processed.select(
-        "transaction_id",
-        "customer_id",
-        "timestamp",
-        "amount_eur",
-        hour_start(F.col("timestamp")).alias("_slice"),
-        F.col("amount_eur").cast(MONEY).alias("_cents"),
+        "transaction_id", "customer_id", "timestamp", "amount_eur", F.col("amount_eur").cast(MONEY).alias("_cents")
+    )
+    instants = rows.groupBy("customer_id", "timestamp").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_cents").alias("_t")
     )
-    slices = rows.groupBy("customer_id", "_slice").agg(
-        F.count(F.lit(1)).alias("_slice_n"), F.sum("_cents").alias("_slice_total")
+    ranged = materialize(
+        instants.repartitionByRange(
+            F.col("customer_id").asc_nulls_first(), F.col("timestamp").asc_nulls_first()
+        ).withColumn("_range", F.spark_partition_id())
     )
-    earlier = Window.partitionBy("customer_id").orderBy(F.col("_slice").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
+    upto = Window.partitionBy("customer_id", "_range").orderBy(F.col("timestamp").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    offsets = slices.select(
+    local = ranged.select(
         "customer_id",
-        "_slice",
-        F.coalesce(F.sum("_slice_n").over(earlier), F.lit(0)).alias("_n0"),
-        F.coalesce(F.sum("_slice_total").over(earlier), F.lit(0)).alias("_t0"),
+        "timestamp",
+        "_range",
+        F.sum("_n").over(upto).alias("_ln"),
+        F.sum("_t").over(upto).alias("_lt"),
+    )
+    per_range = ranged.groupBy("customer_id", "_range").agg(F.sum("_n").alias("_rn"), F.sum("_t").alias("_rt"))
+    earlier = Window.partitionBy("customer_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select(
+        F.col("customer_id").alias("_c"),
+        F.col("_range").alias("_r"),
+        F.coalesce(F.sum("_rn").over(earlier), F.lit(0)).alias("_n0"),
+        F.coalesce(F.sum("_rt").over(earlier), F.lit(0)).alias("_t0"),
+    )
+    running = local.join(
+        offsets, local["customer_id"].eqNullSafe(offsets["_c"]) & (local["_range"] == offsets["_r"])
+    ).select(
+        F.col("customer_id").alias("_cid"),
+        F.col("timestamp").alias("_ts"),
+        (F.col("_n0") + F.col("_ln")).cast("long").alias("txn_number"),
+        (F.col("_t0") + F.col("_lt")).cast("double").alias("running_spend_eur"),
     )
     joined = rows.join(
-        offsets,
-        (rows["customer_id"].eqNullSafe(offsets["customer_id"])) & (rows["_slice"].eqNullSafe(offsets["_slice"])),
-    ).select(rows["*"], offsets["_n0"], offsets["_t0"])
-    upto = Window.partitionBy("customer_id", "_slice").orderBy(F.col("timestamp").asc_nulls_first())
+        running, rows["customer_id"].eqNullSafe(running["_cid"]) & rows["timestamp"].eqNullSafe(running["_ts"])
+    )
     return joined.select(
-        "transaction_id",
-        "customer_id",
-        "timestamp",
-        "amount_eur",
-        (F.col("_t0") + F.sum("_cents").over(upto)).cast("double").alias("running_spend_eur"),
-        (F.col("_n0") + F.count(F.lit(1)).over(upto)).cast("long").alias("txn_number"),
+        "transaction_id", "customer_id", "timestamp", "amount_eur", "running_spend_eur", "txn_number"
     )
 
 

@@ -89,3 +89,38 @@ def test_latest_record_merge_equals_one_pass(spark, odd):
     assert sorted(map(tuple, merged.select(*pick).collect())) == sorted(map(tuple, one.select(*pick).collect()))
     newest = raw.groupBy("transaction_id").agg(F.max("ingested_at").alias("m")).where(F.col("transaction_id").isNotNull())
     assert one.join(newest, "transaction_id").where(F.col("m") != F.col("ingested_at")).count() == 0
+
+
+def test_running_spend_spreads_a_hot_customer(spark):
+    import datetime as dt
+
+    from paylake.schema import PROCESSED_SCHEMA
+
+    # Made-up payments for the test: one customer holds most rows, all inside
+    # one hour, with repeated instants and NULL times; a NULL customer too.
+    base = dt.datetime(2025, 3, 30, 2, 0)
+    rows = []
+    for i in range(400):
+        ts = None if i % 97 == 0 else base + dt.timedelta(seconds=i // 3)
+        rows.append((f"H{i:04d}", "HOT", ts, 1.0 + i % 5))
+    for i in range(40):
+        rows.append((f"C{i:04d}", None if i % 7 == 0 else f"C{i % 6}", base + dt.timedelta(minutes=i), 2.5))
+    full = [
+        (t, c, ts, "M", a, "EUR", "Cash", "Germany", "Mobile", "Food", a, None, None, False, False, True)
+        for t, c, ts, a in rows
+    ]
+    processed = spark.createDataFrame(full, PROCESSED_SCHEMA)
+    got = {r.transaction_id: (r.txn_number, round(r.running_spend_eur, 2)) for r in customers.running_spend(processed).collect()}
+    want = {}
+    for t, c, ts, a in rows:
+        mine = [(ts2, a2) for t2, c2, ts2, a2 in rows if c2 == c]
+        before = [a2 for ts2, a2 in mine if ts2 is None or (ts is not None and ts2 <= ts)]
+        want[t] = (len(before), round(sum(before), 2))
+    assert got == want
+    # With enough data per task the range cut splits the hot customer's instants
+    # (here forced with four ranges, as adaptive execution would merge tiny ones).
+    ranged = processed.groupBy("customer_id", "timestamp").count().repartitionByRange(
+        4, F.col("customer_id").asc_nulls_first(), F.col("timestamp").asc_nulls_first()
+    )
+    hot_ranges = ranged.where(F.col("customer_id") == "HOT").select(F.spark_partition_id()).distinct().count()
+    assert hot_ranges > 1
