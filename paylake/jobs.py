@@ -297,7 +297,8 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the processed table over an earlier, different table and read the folder back."""
     out = new_folder(spark, "parquet_overwrite")
-    pq.write_table(_raw(spark, data_dir).limit(0).withColumn("stale", F.lit(1)), out)
+    # The folder first holds another table (the daily rates), which the write must replace.
+    pq.write_table(load(spark, data_dir, FX_RATES), out)
     pq.write_table(_processed(spark, data_dir), out)
     return spark.read.parquet(out)
 
