@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from paylake.operators import quality
 from paylake.plans.etl import audit_frame, processed_with_audit
-from paylake.plans.publish import SUMMARY_NAMES, publish
+from paylake.operators.cleaning import PROCESSED_SQL
+from paylake.plans.publish import PUBLISHED_ROWS_SQL, SUMMARY_NAMES, publish
 from paylake.rules import DEFAULT_RULES, Rules
 from paylake.sources.parquet import verify_table, write_table
 from paylake.sources.storage import completed
@@ -78,3 +79,14 @@ def written_counts(spark: SparkSession, paths: dict) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect) over a view ``payment_raw``: rows of each written output.
+OUTPUT_ROWS_SQL = (
+    f"WITH processed AS ({PROCESSED_SQL}) "
+    "SELECT 'audit' AS output, CAST(1 AS BIGINT) AS rows "
+    "UNION ALL SELECT 'processed', CAST(count(*) AS BIGINT) FROM processed "
+    "UNION ALL SELECT summary, rows FROM ("
+    + PUBLISHED_ROWS_SQL.replace(f"WITH processed AS ({PROCESSED_SQL})", "", 1)
+    + ") s"
+)

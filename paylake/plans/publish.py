@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.operators import summaries
+from paylake.operators.cleaning import PROCESSED_SQL
 from paylake.rules import DEFAULT_RULES, Rules
 from paylake.sources.parquet import write_ordered
 
@@ -69,3 +70,20 @@ def written_rows(spark: SparkSession, paths: dict, label: str = "summary") -> Da
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _group_count_sql(name: str, keys: str, cap: str = "") -> str:
+    count = "count(*)" if not cap else f"least(count(*), {cap})"
+    return f"SELECT '{name}' AS summary, CAST({count} AS BIGINT) AS rows FROM (SELECT {keys} FROM processed GROUP BY ALL) g"
+
+
+# Reference SQL (DuckDB dialect) over a view ``payment_raw``: rows of each written summary.
+PUBLISHED_ROWS_SQL = f"""
+WITH processed AS ({PROCESSED_SQL})
+{_group_count_sql("merchant_summary", "merchant")}
+UNION ALL {_group_count_sql("time_summary", "day_of_week, is_weekend, hour")}
+UNION ALL {_group_count_sql("category_summary", "category")}
+UNION ALL {_group_count_sql("country_summary", "country")}
+UNION ALL {_group_count_sql("payment_summary", "payment_method")}
+UNION ALL {_group_count_sql("customer_summary", "customer_id", "1000")}
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylake.functions.calendar import event_date
+from paylake.operators.cleaning import PROCESSED_SQL
 from paylake.schema import DELIVERED_SCHEMA
 
 
@@ -92,3 +93,25 @@ def read_by_event_date(spark: SparkSession, path: str, schema: T.StructType) ->
     """A table written by :func:`write_by_event_date`, with ``event_date`` as a date column."""
     full = T.StructType(schema.fields + [T.StructField(PARTITION_COLUMN, T.DateType())])
     return spark.read.schema(full).parquet(path)
+
+
+# Reference SQL (DuckDB dialect) over a view ``payment_raw``.
+_PROCESSED_TYPES = (
+    ("transaction_id", "string"), ("customer_id", "string"), ("timestamp", "timestamp_ntz"),
+    ("merchant", "string"), ("amount", "double"), ("currency", "string"), ("payment_method", "string"),
+    ("country", "string"), ("device", "string"), ("category", "string"), ("amount_eur", "double"),
+    ("hour", "int"), ("day_of_week", "string"), ("is_weekend", "boolean"), ("high_value", "boolean"),
+    ("international", "boolean"),
+)
+
+SCHEMA_REPORT_SQL = (
+    f"WITH processed AS ({PROCESSED_SQL}), n AS (SELECT CAST(count(*) AS BIGINT) AS rows FROM processed) "
+    "SELECT CAST(v.position AS INTEGER) AS position, v.column_name, v.data_type, n.rows FROM (VALUES "
+    + ", ".join(f"({i + 1}, '{name}', '{kind}')" for i, (name, kind) in enumerate(_PROCESSED_TYPES))
+    + ") v(position, column_name, data_type), n"
+)
+
+ROWS_PER_EVENT_DATE_SQL = (
+    f'WITH processed AS ({PROCESSED_SQL}) SELECT CAST("timestamp" AS DATE) AS event_date, '
+    "CAST(count(*) AS BIGINT) AS rows FROM processed GROUP BY 1"
+)
