@@ -552,3 +552,8 @@ def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def chargeback_rate_by_claim_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disputes, chargebacks and chargeback rate per claim reason."""
     return disputes.chargeback_rate_by_claim_reason(load(spark, data_dir, DISPUTE_CASES))
+
+
+def customer_churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers quiet for more than 60 days before the end of the data."""
+    return customers.churn_flags(_processed(spark, data_dir), 60)

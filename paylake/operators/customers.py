@@ -229,3 +229,45 @@ SELECT c.cohort_month, a.activity_month, CAST(datediff('month', c.cohort_month,
 FROM active a JOIN cohorts c USING (customer_id)
 GROUP BY c.cohort_month, a.activity_month
 """
+
+
+def churn_flags(processed: DataFrame, quiet_days: int = 60) -> DataFrame:
+    """Known customers whose last purchase lies more than ``quiet_days`` before the data's last day.
+
+    The data's last day is one aggregate value; each customer's last purchase,
+    payments and exact spend come from one grouped pass.
+    """
+    known = processed.where(F.col("customer_id").isNotNull() & F.col("timestamp").isNotNull())
+    end = known.agg(F.max(event_date(F.col("timestamp"))).alias("d")).first()["d"]
+    per = known.groupBy("customer_id").agg(
+        F.max("timestamp").alias("last_purchase"),
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum(F.col("amount_eur").cast(MONEY)).cast("double").alias("total_spent_eur"),
+    )
+    if end is None:
+        return per.select(
+            "customer_id", "last_purchase", F.lit(None).cast("int").alias("days_quiet"),
+            "transactions", "total_spent_eur", F.lit(False).alias("churned"),
+        )
+    quiet = F.datediff(F.lit(end), F.to_date("last_purchase"))
+    return per.select(
+        "customer_id",
+        "last_purchase",
+        quiet.alias("days_quiet"),
+        "transactions",
+        "total_spent_eur",
+        (quiet > F.lit(int(quiet_days))).alias("churned"),
+    )
+
+
+CHURN_FLAGS_SQL = f"""
+WITH processed AS ({PROCESSED_SQL}),
+known AS (SELECT * FROM processed WHERE customer_id IS NOT NULL AND "timestamp" IS NOT NULL),
+e AS (SELECT max(CAST("timestamp" AS DATE)) AS d FROM known)
+SELECT customer_id, max("timestamp") AS last_purchase,
+       CAST((SELECT d FROM e) - CAST(max("timestamp") AS DATE) AS INTEGER) AS days_quiet,
+       CAST(count(*) AS BIGINT) AS transactions,
+       CAST(sum(CAST(amount_eur AS DECIMAL(20,2))) AS DOUBLE) AS total_spent_eur,
+       (SELECT d FROM e) - CAST(max("timestamp") AS DATE) > 60 AS churned
+FROM known GROUP BY customer_id
+"""
