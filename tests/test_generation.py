@@ -65,6 +65,7 @@ def test_injections_are_seeded_and_near_their_share(spark, small):
     assert codes.count() == n and nulls.count() == n
     added = nulls.where(F.col("merchant").isNull()).count() - base.where(F.col("merchant").isNull()).count()
     assert _within_4_sigma(added, n, 0.01)
+    base.unpersist()
 
 
 def test_generate_stage_round_trip(spark, scratch):

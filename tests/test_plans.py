@@ -1,6 +1,7 @@
 """Plan shapes that keep the jobs cheap at scale: one shuffle for the processed table,
 one scan for the ETL stage, pruned columns and pushed filters."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from paylake.operators import cleaning, summaries
@@ -12,6 +13,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(autouse=True)
+def no_cached_tables(spark):
+    # Cached tables from other tests would replace scans in these plans.
+    spark.catalog.clearCache()
+
+
 def test_processed_table_needs_one_shuffle(spark, small):
     plan = _plan(cleaning.process(raw_payments(spark, small)))
     assert plan.count("Exchange hashpartitioning") == 1
