@@ -131,21 +131,23 @@ def conversion_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- audit ------------------------------------------------------------------
 
 
-def _single_audit(column: str):
+def _single_audit(column: str, what: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         return quality.audit(_raw(spark, data_dir), column)
 
     job.__name__ = f"audit_{column}"
-    job.__doc__ = f"One-row count of raw rows: {column}."
+    job.__doc__ = f"One-row count of {what}."
     return job
 
 
-audit_missing_merchants = _single_audit("missing_merchants")
-audit_missing_customers = _single_audit("missing_customers")
-audit_negative_amounts = _single_audit("negative_amounts")
-audit_invalid_currencies = _single_audit("invalid_currencies")
-audit_invalid_payment_methods = _single_audit("invalid_payment_methods")
-audit_duplicate_rows = _single_audit("duplicate_rows")
+audit_missing_merchants = _single_audit("missing_merchants", "raw rows without a merchant")
+audit_missing_customers = _single_audit("missing_customers", "raw rows without a customer")
+audit_negative_amounts = _single_audit("negative_amounts", "raw rows with an amount below zero")
+audit_invalid_currencies = _single_audit("invalid_currencies", "raw rows with the known bad currency code")
+audit_invalid_payment_methods = _single_audit(
+    "invalid_payment_methods", "raw rows with the known bad payment method"
+)
+audit_duplicate_rows = _single_audit("duplicate_rows", "surplus copies of raw records")
 
 
 def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,14 +178,14 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- summaries --------------------------------------------------------------
 
 
-def _written_summary(name: str, build, order):
+def _written_summary(name: str, build, order, what: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         out = new_folder(spark, name)
         pq.write_ordered(build(_processed(spark, data_dir)), out, order())
         return spark.read.parquet(out)
 
     job.__name__ = name
-    job.__doc__ = f"Build {name} from the processed table, write it (replacing earlier output) and read it back."
+    job.__doc__ = f"{what}; written as an ordered summary folder (replacing earlier output) and read back."
     return job
 
 
@@ -191,13 +193,29 @@ def _by(measure: str, key: str):
     return lambda: summaries.measure_order(measure, key)
 
 
-merchant_summary = _written_summary("merchant_summary", summaries.merchant_summary, _by(summaries.REVENUE, "merchant"))
-category_summary = _written_summary("category_summary", summaries.category_summary, _by(summaries.REVENUE, "category"))
-country_summary = _written_summary("country_summary", summaries.country_summary, _by(summaries.REVENUE, "country"))
-payment_summary = _written_summary("payment_summary", summaries.payment_summary, _by(summaries.COUNT, "payment_method"))
-time_summary = _written_summary("time_summary", summaries.time_summary, summaries.time_order)
+merchant_summary = _written_summary(
+    "merchant_summary", summaries.merchant_summary, _by(summaries.REVENUE, "merchant"),
+    "Count, total, mean and largest euro payment per merchant, highest revenue first",
+)
+category_summary = _written_summary(
+    "category_summary", summaries.category_summary, _by(summaries.REVENUE, "category"),
+    "Count, total, mean and largest euro payment per category, highest revenue first",
+)
+country_summary = _written_summary(
+    "country_summary", summaries.country_summary, _by(summaries.REVENUE, "country"),
+    "Count, total and mean per payer country, highest revenue first",
+)
+payment_summary = _written_summary(
+    "payment_summary", summaries.payment_summary, _by(summaries.COUNT, "payment_method"),
+    "Count, total and mean per payment method, invalid methods included, most payments first",
+)
+time_summary = _written_summary(
+    "time_summary", summaries.time_summary, summaries.time_order,
+    "Count, total and mean per weekday and hour, in chronological order",
+)
 customer_summary = _written_summary(
-    "customer_summary", summaries.customer_summary, _by("total_spent_eur", "customer_id")
+    "customer_summary", summaries.customer_summary, _by("total_spent_eur", "customer_id"),
+    "The 1,000 customers with the largest euro spend, with count, total, mean and largest payment",
 )
 
 
