@@ -28,8 +28,10 @@ def range_cuts(df: DataFrame, columns, ranges: int = 64) -> dict:
     found = cast.approxQuantile(columns, probs, 0.001) if ranges > 1 else [[] for _ in columns]
     out = {}
     for c, cuts in zip(columns, found):
-        inner = sorted({float(x) for x in cuts if x is not None})
-        out[c] = [float("-inf"), *inner, float("inf")]
+        inner = sorted({float(x) for x in cuts if x is not None and x == x and abs(x) != float("inf")})
+        # Bucketizer needs at least two ranges; one placeholder cut is enough when
+        # the values are all NULL or all equal.
+        out[c] = [float("-inf"), *(inner or [0.0]), float("inf")]
     return out
 
 

@@ -30,3 +30,14 @@ def test_conversion_matches_decimal_half_up(spark, rows):
     got = [r[0] for r in df.select(to_eur(F.col("amount"), F.col("currency"))).collect()]
     assert got == [_expected(a, c) for a, c in data]
     assert got[-3:] == [7.52, 0.0, 500.0]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(min_value=-5, max_value=40)), min_size=1, max_size=300))
+def test_exact_ranks_on_generated_values(spark, values):
+    from paylake.operators.ranking import count_below_above
+
+    df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "v double")
+    got = {r.v: (r.n_below, r.n_above) for r in count_below_above(df, "v", ranges=4).collect()}
+    known = [v for v in values if v is not None]
+    assert got == {float(v): (sum(x < v for x in known), sum(x > v for x in known)) for v in set(known)}
