@@ -21,7 +21,7 @@ from paylake.functions.calendar import event_date
 from paylake.functions.hashing import uniform
 from paylake.functions.money import MONEY
 from paylake.operators.disputes import case_outcomes
-from paylake.sources.storage import new_folder
+from paylake.sources.storage import materialize, new_folder
 
 
 def stored(model: PipelineModel, spark) -> PipelineModel:
@@ -69,8 +69,22 @@ def customer_features(processed: DataFrame) -> DataFrame:
 
 
 def customer_segments(processed: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
-    """Cluster customers into ``k`` spending segments on standardised features."""
-    features = customer_features(processed)
+    """Cluster customers into ``k`` spending segments on standardised features.
+
+    The per-customer feature table is stored once (it feeds the count, the
+    fit and the assignment); ``k`` is capped at the number of customers, and
+    fewer than two customers are not clustered (a lone customer is segment 0).
+    """
+    features = materialize(customer_features(processed))
+    customers = features.count()
+    if customers < 2:
+        # Nothing to cluster: a lone customer forms segment 0.
+        return features.select(
+            "customer_id", F.lit(0).alias("segment"), "transactions", "total_spent_eur",
+            (F.col("total_spent_eur") / F.col("transactions")).alias("average_transaction_eur"),
+            "weekend_share", "night_share", "international_share", "active_days",
+        )
+    k = max(2, min(int(k), customers))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="_raw"),

@@ -66,3 +66,11 @@ def test_backtest_reports_both_models(spark, small):
     processed = cleaning.process(raw_payments(spark, small))
     rows = {r.model: r for r in models.backtest_forecast(processed, 7).collect()}
     assert set(rows) == {"trend_weekday", "trailing_mean"} and all(r.mae >= 0 for r in rows.values())
+
+
+def test_segments_on_no_or_one_customer(spark, small):
+    processed = cleaning.process(raw_payments(spark, small))
+    assert models.customer_segments(processed.limit(0)).count() == 0
+    first = processed.where(F.col("customer_id").isNotNull()).select("customer_id").first()[0]
+    lone = models.customer_segments(processed.where(F.col("customer_id") == first)).collect()
+    assert [(r.customer_id, r.segment) for r in lone] == [(first, 0)]
