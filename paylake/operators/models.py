@@ -156,17 +156,30 @@ class ChargebackModel:
 
 
 def train_chargeback_model(processed: DataFrame, cases: DataFrame) -> ChargebackModel:
-    """Fit the classifier on the training share and measure ROC AUC on the held-out share."""
-    data = labelled_disputes(processed, cases)
+    """Fit the classifier on the training share and measure ROC AUC on the held-out share.
+
+    The labelled disputes are stored once (they feed the counts, the fit and
+    the evaluation). Raises ``ValueError`` when the training share is empty or
+    holds a single outcome, since no classifier can be learned from it.
+    """
+    data = materialize(labelled_disputes(processed, cases))
+    stats = data.groupBy("is_test").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("positives")
+    ).collect()
+    counts = {bool(r["is_test"]): int(r["n"]) for r in stats}
+    positives = {bool(r["is_test"]): float(r["positives"] or 0.0) for r in stats}
+    train_n, train_pos = counts.get(False, 0), positives.get(False, 0.0)
+    if train_n == 0 or train_pos in (0.0, float(train_n)):
+        raise ValueError("the training share needs disputed payments with both outcomes")
     train = data.where(~F.col("is_test"))
     test = data.where(F.col("is_test"))
     model = stored(_classifier().fit(train), processed.sparkSession)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
-    stats = data.groupBy("is_test").agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate")).collect()
-    counts = {bool(r["is_test"]): int(r["n"]) for r in stats}
-    rate = sum((r["rate"] or 0.0) * r["n"] for r in stats) / max(1, sum(counts.values()))
-    return ChargebackModel(model, counts.get(False, 0), counts.get(True, 0), float(auc), float(rate))
+    auc = float("nan")
+    if 0.0 < positives.get(True, 0.0) < counts.get(True, 0):
+        scored = model.transform(test)
+        auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
+    rate = sum(positives.values()) / max(1, sum(counts.values()))
+    return ChargebackModel(model, train_n, counts.get(True, 0), float(auc), float(rate))
 
 
 def score_chargebacks(model: PipelineModel, processed: DataFrame) -> DataFrame:
