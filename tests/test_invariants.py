@@ -48,3 +48,29 @@ def test_shares_add_up_to_one(spark, small):
     total = shares.agg(F.sum("revenue_share")).first()[0]
     assert abs(total - 1.0) < 1e-9
     assert shares.where(F.col("revenue_rank") == 1).count() >= 1
+
+
+def test_operators_accept_empty_input(spark, small):
+    from paylake.operators import customers, disputes, latest, models, outliers, rates, sketches
+    from paylake.sources.tables import load
+
+    raw = raw_payments(spark, small).limit(0)
+    processed = cleaning.process(raw)
+    cases, fx = load(spark, small, "dispute_cases"), load(spark, small, "fx_rates")
+    empty_results = [
+        customers.running_spend(processed),
+        customers.rfm_segments(processed),
+        customers.churn_flags(processed),
+        customers.retention_cohorts(processed),
+        sketches.approx_heavy_hitter_customers(processed),
+        sketches.approx_amount_quantiles_by_category(processed),
+        disputes.dispute_rate_by_merchant(processed, cases),
+        rates.convert_with_daily_rates(processed, fx),
+        outliers.amount_outliers_by_category(processed),
+        models.forecast_daily_revenue(processed),
+        models.backtest_forecast(processed),
+        latest.latest_records(raw),
+        quality.invalid_code_values(raw),
+        summaries.top_k_spenders(processed),
+    ]
+    assert [df.count() for df in empty_results] == [0] * len(empty_results)
