@@ -1,10 +1,15 @@
 """The corpus operators applied to the tables of a data folder; each job takes (spark, data_dir)."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylake.llm.mixture import mix_sources
 from paylake.llm.simhash_dedup import near_duplicates
 from paylake.llm.substring_dedup import remove_repeated_passages
+from paylake.llm.token_count import count_tokens
+from paylake.llm.url_filter import Rule, judge_urls
 from paylake.sources.tables import load
 
 
@@ -18,3 +23,36 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of each document and the group of near duplicates that it belongs to."""
     found = near_duplicates(load(spark, data_dir, "documents"), shingle=3, max_bits=3)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it passes a context of 4,096 tokens.
+
+    ``tokenizers`` is the folder of ``piece_bpe_32k.model``, by default $TOKENIZER_DIR.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return count_tokens(load(spark, data_dir, "documents"), f"{folder}/piece_bpe_32k.model", limit=4096)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words to take from each document so that sources meet weights of 5, 2 and 1 in turn."""
+    return mix_sources(load(spark, data_dir, "documents"), weights=(5, 2, 1), share=1.5, most=2)
+
+
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on every page's URL, by rules first and host reputation otherwise.
+
+    A page counts as bad if its label says toxic or low quality.
+    """
+    labels = load(spark, data_dir, "labels")
+    outcomes = labels.select(F.col("doc_id").alias("id"), ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
+    return judge_urls(load(spark, data_dir, "pages"), outcomes, URL_RULES)
