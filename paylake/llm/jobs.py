@@ -10,6 +10,7 @@ from paylake.llm.simhash_dedup import near_duplicates
 from paylake.llm.substring_dedup import remove_repeated_passages
 from paylake.llm.token_count import count_tokens
 from paylake.llm.url_filter import Rule, judge_urls
+from paylake.llm.winnow import edited_fingerprints
 from paylake.sources.tables import load
 
 
@@ -56,3 +57,16 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = load(spark, data_dir, "labels")
     outcomes = labels.select(F.col("doc_id").alias("id"), ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
     return judge_urls(load(spark, data_dir, "pages"), outcomes, URL_RULES)
+
+
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winnowed fingerprint of each document and of an edited copy, with their likeness.
+
+    The fingerprint column digests the picked hashes in order of their position.
+    """
+    found = edited_fingerprints(load(spark, data_dir, "documents"), k=5, window=8)
+    digest = lambda picked: F.sha2(F.array_join(F.transform(picked, lambda x: F.shiftright(x, 31)), " "), 256)
+    return found.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), digest("picks").alias("fingerprint"),
+        digest("edited_picks").alias("edited_fingerprint"), "near_edited", "near_next",
+    )

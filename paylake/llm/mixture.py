@@ -21,7 +21,7 @@ from paylake.llm.words import WORD
 from paylake.sources.storage import materialize
 
 #: Documents that meet in one group of the tree, about.
-GROUP = 50_000
+GROUP = 4096
 
 
 def pivot(sizes: list[int], shares: list[float], draws: list[float]) -> list[float]:
