@@ -5,6 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylake.llm.language_id import identify_languages, train
+from paylake.llm.license_scan import find_licenses
 from paylake.llm.mixture import mix_sources
 from paylake.llm.simhash_dedup import near_duplicates
 from paylake.llm.substring_dedup import remove_repeated_passages
@@ -70,3 +72,16 @@ def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), digest("picks").alias("fingerprint"),
         digest("edited_picks").alias("edited_fingerprint"), "near_edited", "near_next",
     )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document; a third of the documents is held out from training."""
+    docs = load(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = identify_languages(docs, train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in documents, with how much of the notice is there."""
+    return find_licenses(load(spark, data_dir, "documents"), contained=0.8)
