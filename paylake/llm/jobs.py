@@ -5,6 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylake.llm import html_extract
+from paylake.llm.html_extract import extract_main_text
 from paylake.llm.language_id import identify_languages, train
 from paylake.llm.license_scan import find_licenses
 from paylake.llm.mixture import mix_sources
@@ -85,3 +87,10 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices in documents, with how much of the notice is there."""
     return find_licenses(load(spark, data_dir, "documents"), contained=0.8)
+
+
+def html_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article text of each page, without what surrounds it."""
+    pages = load(spark, data_dir, "pages")
+    found = extract_main_text(pages, html_extract.train(pages), carry=("url",))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
