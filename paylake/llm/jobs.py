@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.llm import html_extract
+from paylake.llm.decontaminate import find_leaks
 from paylake.llm.html_extract import extract_main_text
 from paylake.llm.language_id import identify_languages, train
 from paylake.llm.license_scan import find_licenses
@@ -94,3 +95,8 @@ def html_text(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = load(spark, data_dir, "pages")
     found = extract_main_text(pages, html_extract.train(pages), carry=("url",))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or paraphrased."""
+    return find_leaks(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
