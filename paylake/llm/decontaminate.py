@@ -37,7 +37,10 @@ def _slot(words: np.ndarray) -> np.ndarray:
 
 
 def word_weights(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Inverse frequency of each slot's words over all documents, as logarithms."""
+    """Squared logarithm of the inverse frequency of each slot's words over all documents.
+
+    The square keeps windows of common words, which occur in most benchmark items, from looking alike.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, np.int64)
@@ -51,7 +54,7 @@ def word_weights(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     rows = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
     for r in rows.collect():
         counts[r["slot"]] += r["n"]
-    return np.log(counts.sum() / counts).astype(np.float32)
+    return (np.log(counts.sum() / counts) ** 2).astype(np.float32)
 
 
 def _vectors(parts: list[np.ndarray], vocabulary: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -94,12 +97,19 @@ def latent_space(items: DataFrame, vocabulary: np.ndarray, weights: np.ndarray,
     return np.ascontiguousarray(thin @ turn, dtype=np.float32)
 
 
+def _rarest(words: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The quarter of the distinct words that weighs most."""
+    distinct = np.unique(words)
+    return distinct[np.argsort(-weights[_slot(distinct)], kind="stable")[: -(-len(distinct) // 4)]]
+
+
 @dataclass(frozen=True)
 class Index:
     """Benchmark passages in latent space, with the words of their items."""
 
     ids: list[int]
     words: list[np.ndarray]
+    answers: list[np.ndarray]
     vocabulary: np.ndarray
     weights: np.ndarray
     space: np.ndarray
@@ -118,7 +128,7 @@ class Index:
         space = latent_space(items, vocabulary, weights, rank)
         latent = _vectors([p for _, p in parts], vocabulary, weights) @ space
         latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        return cls([i for i, _ in own], [w for _, w in own], vocabulary, weights, space, latent, np.array([i for i, _ in parts]))
+        return cls([i for i, _ in own], [w for _, w in own], [_rarest(w, weights) for _, w in own], vocabulary, weights, space, latent, np.array([i for i, _ in parts]))
 
     def search(self, words: np.ndarray, rows: np.ndarray, cosine: float) -> Iterator[tuple[int, int, int]]:
         """Row, item and first word of windows whose latent cosine with a passage of the item is high enough.
@@ -154,9 +164,7 @@ class Index:
     def confirm(self, item: int, near: np.ndarray, answer: float) -> float:
         """Share of the item's words in its longest common subsequence with ``near``; 0 without its answer."""
         own = self.words[item]
-        distinct = np.unique(own)
-        rare = distinct[np.argsort(-self.weights[_slot(distinct)], kind="stable")[: -(-len(distinct) // 4)]]
-        return common(own.tolist(), near.tolist()) / len(own) if np.isin(rare, near).mean() >= answer else 0.0
+        return common(own.tolist(), near.tolist()) / len(own) if np.isin(self.answers[item], near).mean() >= answer else 0.0
 
 
 def common(a: list, b: list) -> int:
