@@ -20,7 +20,6 @@ DAY_NUMBERS = {
 # Every other value, including Sunday and NULL, sorts last with this number.
 LAST_DAY_NUMBER = 7
 
-_EPOCH_NTZ = "1970-01-01 00:00:00"
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
@@ -61,7 +60,8 @@ def day_number(day: Column) -> Column:
 
 def ntz_epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a zone-less time read as UTC."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), ts)
+    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.date_part(F.lit("SECOND"), ts)
+    return F.unix_date(F.to_date(ts)) * F.lit(MICROS_PER_DAY) + (seconds * 1_000_000).cast("long")
 
 
 def utc_date(instant: Column) -> Column:

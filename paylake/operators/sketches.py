@@ -68,7 +68,10 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:
     # storing it once spares recomputing the input's upstream shuffles.
     keyed = materialize(df.select(F.col(column).alias("_k")))
     total = keyed.count()
-    support = max(share * 0.9, 1e-4)
+    support = share * 0.9
+    if support < 1e-4:  # the summaries can't tell shares this small apart, so every value is counted
+        counted = keyed.groupBy("_k").agg(F.count(F.lit(1)).alias("est_transactions"))
+        return counted.where(F.col("est_transactions") >= F.lit(share * total)).withColumnRenamed("_k", column)
     found = keyed.stat.freqItems(["_k"], support).first()
     candidates = [v for v in (found[0] if found else []) if v is not None]
     cond = F.col("_k").isNull()

@@ -47,7 +47,15 @@ def run_etl(spark: SparkSession, raw: DataFrame, processed_path: str, rules: Rul
     counts = {k: int(v or 0) for k, v in obs.get.items()}
     audit = {k: counts[k] for k in quality.AUDIT_COLUMNS}
     funnel = quality.funnel_rows(counts)
-    return EtlResult(audit, funnel, processed_path, verify_table(spark, processed_path))
+    verification = verify_table(spark, processed_path)
+    check_rows(verification, counts)
+    return EtlResult(audit, funnel, processed_path, verification)
+
+
+def check_rows(verification: Verification, counts: dict) -> None:
+    """Fail if the table read back doesn't hold the rows that the audit saw pass."""
+    if verification.rows != counts["positive_amount"]:
+        raise RuntimeError(f"wrote {counts['positive_amount']} rows but read {verification.rows} back")
 
 
 def audit_frame(spark: SparkSession, audit: dict) -> DataFrame:

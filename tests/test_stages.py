@@ -60,3 +60,15 @@ def test_date_partitioned_write_round_trip(spark, odd, scratch):
     assert back.where(F.to_date("timestamp") != F.col("event_date")).count() == 0
     one_day = back.where(F.col("event_date") == F.lit("2025-03-30").cast("date"))
     assert "PartitionFilters: [isnotnull(event_date" in one_day._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_second_run_replaces_the_outputs_of_the_first(spark, small, scratch):
+    raw = raw_payments(spark, small)
+    part = raw.where(F.hour("timestamp") < 6)
+    root = f"{scratch}/again"
+    end_to_end.run_end_to_end(spark, part, root)
+    assert _rows(end_to_end.run_end_to_end(spark, raw, root)) == _rows(end_to_end.run_end_to_end(spark, raw, f"{scratch}/new"))
+    with pytest.raises(end_to_end.Interrupted):
+        end_to_end.run_end_to_end(spark, part, root, stop_after="category_summary")
+    end_to_end.run_end_to_end(spark, raw, root)
+    assert spark.read.parquet(f"{root}/processed").count() == cleaning.process(raw).count()
