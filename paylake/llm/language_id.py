@@ -127,14 +127,15 @@ def train(labelled: DataFrame, sample: int = 500, longest: int = 20_000, text_co
     """Model from about ``sample`` texts of up to ``longest`` characters per language.
 
     The sample is drawn by a hash of the text, so that it doesn't depend on order or partitioning.
-    Rows with a null text or language don't count.
+    Rows with a null text or language don't count. The model and the counts sent to the executors have
+    one entry per language.
     """
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull() & F.length("text").between(1, longest)
     )
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    rows = known.join(counts, "lang").where(draw < F.lit(sample) / F.col("n")).select("text", "lang").collect()
+    rows = known.join(F.broadcast(counts), "lang").where(draw < F.lit(sample) / F.col("n")).select("text", "lang").collect()
     return Model.fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
