@@ -1,6 +1,6 @@
 """Cleaning and enrichment: raw payment records to the processed table.
 
-The steps keep the original stage's order: whole-record dedup, currency
+The steps run in this order: whole-record dedup, currency
 allow-list, positive-amount filter, merchant fill, then the derived columns.
 The two filters are row-wise predicates over the deduplicated columns, so
 Catalyst moves them below the dedup aggregate and into the Parquet scan; the
