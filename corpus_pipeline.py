@@ -18,10 +18,13 @@ from paylake.sources.tables import load
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without letters, and those of which no language covers half."""
+    """Drops documents without letters, and those of which no language covers a third.
+
+    Texts in two languages, such as one with a foreign notice or quotation, stay.
+    """
     others = tuple(c for c in docs.columns if c != "doc_id")
     found = identify_languages(docs, train(docs), carry=others)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(docs.columns)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 1 / 3)).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
