@@ -2,7 +2,7 @@
 
 Amounts are binary doubles. Conversion multiplies two doubles and rounds the
 product half up to cents, as Spark's ``round`` does. Totals are summed as
-``decimal(20,2)`` so that they do not depend on partitioning or row order, and
+``decimal(38,2)`` so that they do not depend on partitioning or row order, and
 are returned as doubles.
 """
 
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from paylake.rules import DEFAULT_RULES, Rules
 
-# Cents fit in decimal(20,2) up to 10^18 euros per amount; a sum widens to decimal(30,2).
-MONEY = "decimal(20,2)"
+# The widest decimal with cents: amounts and sums up to 10^36 euros fit.
+MONEY = "decimal(38,2)"
 
 
 def rate_of(currency: Column, rates=None) -> Column:

@@ -14,11 +14,13 @@ from paylake.operators import (
     customers,
     defects,
     disputes,
+    history,
     latest,
     models,
     outliers,
     quality,
     rates,
+    reversals,
     sketches,
     summaries,
     synthetic,
@@ -28,8 +30,8 @@ from paylake.rules import DEFAULT_RULES
 from paylake.schema import PROCESSED_SCHEMA
 from paylake.sources import csv as csv_io
 from paylake.sources import parquet as pq
-from paylake.sources.storage import new_folder
-from paylake.sources.tables import DISPUTE_CASES, FX_RATES, PAYMENT_CSV_LINES, load, raw_payments
+from paylake.sources.storage import materialize, new_folder
+from paylake.sources.tables import DISPUTE_CASES, FX_RATES, PAYMENT_CSV_LINES, PAYMENT_REVERSALS, load, raw_payments
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +184,7 @@ def _written_summary(name: str, build, order, what: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         out = new_folder(spark, name)
         pq.write_ordered(build(_processed(spark, data_dir)), out, order())
-        return spark.read.parquet(out)
+        return pq.read_ordered(spark, out, order())
 
     job.__name__ = name
     job.__doc__ = f"{what}; written as an ordered summary folder (replacing earlier output) and read back."
@@ -219,6 +221,12 @@ customer_summary = _written_summary(
 )
 
 
+merchant_summary_normalised = _written_summary(
+    "merchant_summary_normalised", summaries.merchant_summary_normalised, _by(summaries.REVENUE, "merchant"),
+    "Revenue per merchant over names that differ only by case, blanks or Unicode form",
+)
+
+
 def customer_summary_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Euro spend per customer for all customers."""
     return summaries.customer_summary_all(_processed(spark, data_dir))
@@ -271,7 +279,11 @@ def merchant_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each published summary adds up to the processed table; fails the run if not."""
-    return summaries.check_balanced(summaries.reconciliation(_processed(spark, data_dir)))
+    root = new_folder(spark, "reconciled")
+    processed = spark.read.parquet(pq.write_table(_processed(spark, data_dir), f"{root}/processed"))
+    paths = publish.publish(processed, root, names=summaries.RECONCILED)
+    published = {name: spark.read.parquet(path) for name, path in paths.items()}
+    return summaries.check_balanced(summaries.reconciliation(processed, published))
 
 
 def sort_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,6 +388,35 @@ def dispute_rate_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     return disputes.dispute_rate_by_merchant(_processed(spark, data_dir), load(spark, data_dir, DISPUTE_CASES))
 
 
+def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds and chargebacks with the payment that each returns, or why there is none."""
+    return reversals.match_reversals(load(spark, data_dir, PAYMENT_REVERSALS), _processed(spark, data_dir))
+
+
+def net_merchant_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per merchant less refunds and chargebacks; bookings without a single payment are set aside."""
+    root = new_folder(spark, "net_revenue")
+    processed = materialize(_processed(spark, data_dir).select("transaction_id", "merchant", "amount_eur"))
+    matched = materialize(reversals.match_reversals(load(spark, data_dir, PAYMENT_REVERSALS), processed))
+    pq.write_table(matched.where(~F.col("status").isin(*reversals.SETTLED_STATUSES)), f"{root}/set_aside")
+    return spark.read.parquet(pq.write_table(reversals.net_revenue(processed, matched), f"{root}/merchants"))
+
+
+def chargeback_settlement_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost disputes against booked chargebacks, with losses in euros."""
+    return reversals.settlement_check(load(spark, data_dir, DISPUTE_CASES), load(spark, data_dir, PAYMENT_REVERSALS))
+
+
+def payment_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment described by its customer's earlier payments."""
+    return history.payment_history_features(_processed(spark, data_dir))
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments and revenue per month at its close and now."""
+    return history.month_close_restatement(raw_payments(spark, data_dir))
+
+
 def fx_daily_rate_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rate per currency per day, gaps filled from the last known rate."""
     return rates.daily_rate_calendar(load(spark, data_dir, FX_RATES))
@@ -489,6 +530,14 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.run_end_to_end(spark, raw_payments(spark, data_dir), new_folder(spark, "end_to_end"))
 
 
+def merge_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded CSV lines and delivered payments as one processed table; malformed lines are quarantined."""
+    lines = load(spark, data_dir, PAYMENT_CSV_LINES)
+    result, counts = etl.merge_uploads(spark, raw_payments(spark, data_dir), lines, new_folder(spark, "merged"))
+    print(f"merge_uploads: {counts['loaded']} lines loaded, {counts['quarantined']} quarantined")
+    return spark.read.parquet(result.processed_path)
+
+
 def incremental_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw files batch by batch (about four batches) and return the final processed table."""
     raw = raw_payments(spark, data_dir)

@@ -7,6 +7,7 @@ transaction id, so they do not depend on partitioning.
 """
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -197,82 +198,114 @@ def score_chargebacks(model: PipelineModel, processed: DataFrame) -> DataFrame:
 # --- daily revenue forecast ------------------------------------------------------------
 
 
+RECENT_DAYS = 28
+METHODS = ("trend_weekday", "trailing_mean")
+
+
 def daily_revenue(processed: DataFrame) -> DataFrame:
-    """Exact euro revenue per merchant per day, with zero-revenue days filled in between."""
+    """Exact euro revenue per merchant per day, from its first sale to the last day of the data.
+
+    Days without a sale count as zero, also those after a merchant's last sale.
+    """
     dated = processed.where(F.col("timestamp").isNotNull()).withColumn("day", event_date(F.col("timestamp")))
-    per_day = dated.groupBy("merchant", "day").agg(F.sum(F.col("amount_eur").cast(MONEY)).alias("_rev"))
-    spans = per_day.groupBy("merchant").agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
-    days = spans.select("merchant", F.explode(F.sequence("_lo", "_hi")).alias("day"))
+    per_day = materialize(dated.groupBy("merchant", "day").agg(F.sum(F.col("amount_eur").cast(MONEY)).alias("_rev")))
+    end = F.lit(last_day(per_day)).cast("date")
+    days = per_day.groupBy("merchant").agg(F.min("day").alias("_lo")).select("merchant", F.explode(F.sequence("_lo", end)).alias("day"))
     filled = days.join(per_day, ["merchant", "day"], "left")
     return filled.select("merchant", "day", F.coalesce(F.col("_rev"), F.lit(0)).cast("double").alias("revenue_eur"))
 
 
-def forecast_daily_revenue(processed: DataFrame, horizon: int = 7) -> DataFrame:
-    """Next ``horizon`` days of euro revenue per merchant: linear trend plus weekday effect.
+def last_day(series: DataFrame):
+    """The last day of a daily series over all merchants; None if it is empty."""
+    return series.agg(F.max("day").alias("d")).first()["d"]
+
+
+def candidate_forecasts(series: DataFrame, end, horizon: int) -> DataFrame:
+    """Per merchant and day after ``end``: the forecast of each method.
 
-    The trend is least squares on the day index, solved from per-merchant sums
-    (count, sum t, sum y, sum ty, sum t^2), so fitting is one aggregation; the
-    weekday effect is the merchant's mean residual on that weekday. Forecasts
-    are not negative.
+    ``trend_weekday`` is a least-squares line over the day index, solved from per-merchant sums, plus the
+    merchant's mean residual on that weekday. ``trailing_mean`` is its mean over the last four weeks.
+    Forecasts are not negative.
     """
-    series = daily_revenue(processed)
-    origin = F.lit("2000-01-01").cast("date")
-    t = F.datediff(F.col("day"), origin).cast("double")
+    end = F.lit(end).cast("date")
+    t = F.datediff(F.col("day"), F.lit("2000-01-01").cast("date")).cast("double")
     s = series.withColumn("t", t)
+    recent = F.when(F.col("day") > F.date_sub(end, RECENT_DAYS), F.col("revenue_eur"))
     fit = s.groupBy("merchant").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("t").alias("st"),
         F.sum("revenue_eur").alias("sy"),
         F.sum(F.col("t") * F.col("revenue_eur")).alias("sty"),
         F.sum(F.col("t") * F.col("t")).alias("stt"),
-        F.max("day").alias("last_day"),
+        F.avg(recent).alias("trailing_mean"),
     )
     denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
     slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(F.lit(0.0))
     fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n"))
-    trend = fit.select("merchant", "slope", "intercept", "last_day")
-    resid = s.join(trend, "merchant").select(
-        "merchant",
-        F.dayofweek("day").alias("weekday"),
-        (F.col("revenue_eur") - (F.col("intercept") + F.col("slope") * F.col("t"))).alias("r"),
+    trend = fit.select("merchant", "slope", "intercept", "trailing_mean")
+    line = F.col("intercept") + F.col("slope") * F.col("t")
+    effect = (
+        s.join(trend, "merchant")
+        .groupBy("merchant", F.dayofweek("day").alias("weekday"))
+        .agg(F.avg(F.col("revenue_eur") - line).alias("weekday_effect"))
     )
-    effect = resid.groupBy("merchant", "weekday").agg(F.avg("r").alias("weekday_effect"))
-    ahead = trend.select("*", F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))).alias("h"))
-    ahead = ahead.withColumn("forecast_date", F.date_add("last_day", F.col("h")))
-    ahead = ahead.withColumn("weekday", F.dayofweek("forecast_date"))
-    out = ahead.join(effect, ["merchant", "weekday"], "left")
-    t_next = F.datediff(F.col("forecast_date"), origin).cast("double")
-    value = F.col("intercept") + F.col("slope") * t_next + F.coalesce(F.col("weekday_effect"), F.lit(0.0))
-    return out.select(
+    ahead = trend.select("*", F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))).alias("days_ahead"))
+    ahead = ahead.withColumn("day", F.date_add(end, F.col("days_ahead"))).withColumn("t", t)
+    out = ahead.withColumn("weekday", F.dayofweek("day")).join(effect, ["merchant", "weekday"], "left")
+    value = F.greatest(line + F.coalesce(F.col("weekday_effect"), F.lit(0.0)), F.lit(0.0))
+    return out.select("merchant", "day", "days_ahead", value.alias("trend_weekday"), "trailing_mean", "slope")
+
+
+def holdout_errors(series: DataFrame, end, days: int) -> DataFrame:
+    """Every merchant on each of the last ``days`` days, with the absolute error of each method.
+
+    A merchant without earlier sales is forecast to sell nothing.
+    """
+    cut = end - timedelta(days=int(days))
+    grid = series.select("merchant").distinct().select(
+        "merchant", F.explode(F.sequence(F.lit(cut + timedelta(days=1)), F.lit(end))).alias("day")
+    )
+    forecast = candidate_forecasts(series.where(F.col("day") <= F.lit(cut)), cut, days)
+    scored = grid.join(series, ["merchant", "day"], "left").join(forecast, ["merchant", "day"], "left").fillna(0.0)
+    return scored.select("merchant", "day", *[F.abs(F.col(m) - F.col("revenue_eur")).alias(m) for m in METHODS])
+
+
+def better_method(series: DataFrame, end, days: int) -> str:
+    """The method with the smaller mean error on the last ``days`` days; the plainer one on a tie."""
+    errors = holdout_errors(series, end, days).agg(*[F.avg(m).alias(m) for m in METHODS]).first()
+    trend, mean = (errors[m] for m in METHODS)
+    return METHODS[0] if trend is not None and trend < mean else METHODS[1]
+
+
+def forecast_daily_revenue(processed: DataFrame, horizon: int = 7) -> DataFrame:
+    """Euro revenue per merchant on the ``horizon`` days after the last day of the data.
+
+    Both methods are tried on the last ``horizon`` days of the history, and the better one is used.
+    """
+    series = materialize(daily_revenue(processed))
+    end = last_day(series)
+    method = better_method(series, end, horizon) if end else METHODS[1]
+    return candidate_forecasts(series, end, horizon).select(
         "merchant",
-        "forecast_date",
-        F.col("h").alias("days_ahead"),
-        F.greatest(value, F.lit(0.0)).alias("forecast_revenue_eur"),
+        F.col("day").alias("forecast_date"),
+        "days_ahead",
+        F.col(method).alias("forecast_revenue_eur"),
         F.col("slope").alias("trend_eur_per_day"),
+        F.lit(method).alias("method"),
     )
 
 
 def backtest_forecast(processed: DataFrame, holdout_days: int = 7) -> DataFrame:
-    """Mean absolute error of the forecast and of a trailing-mean baseline on the last days held out."""
-    series = daily_revenue(processed)
-    end = series.agg(F.max("day").alias("d")).first()["d"]
+    """Mean absolute error on the last days held out: of the published forecast and of each method.
+
+    The forecast's method is chosen from the days before the holdout, as it would have been then.
+    """
+    series = materialize(daily_revenue(processed))
+    end = last_day(series)
     if end is None:
         return series.sparkSession.createDataFrame([], "model string, mae double, days bigint")
-    cut = F.date_sub(F.lit(end), int(holdout_days))
-    history = processed.where(event_date(F.col("timestamp")) <= cut)
-    actual = series.where(F.col("day") > cut)
-    predicted = forecast_daily_revenue(history, holdout_days).select(
-        "merchant", F.col("forecast_date").alias("day"), "forecast_revenue_eur"
-    )
-    recent = series.where((F.col("day") <= cut) & (F.col("day") > F.date_sub(cut, 28)))
-    baseline = recent.groupBy("merchant").agg(F.avg("revenue_eur").alias("baseline_eur"))
-    joined = actual.join(predicted, ["merchant", "day"]).join(baseline, "merchant")
-    return joined.select(
-        F.stack(
-            F.lit(2),
-            F.lit("trend_weekday"), F.abs(F.col("forecast_revenue_eur") - F.col("revenue_eur")),
-            F.lit("trailing_mean"), F.abs(F.col("baseline_eur") - F.col("revenue_eur")),
-        ).alias("model", "err")
-    ).groupBy("model").agg(F.avg("err").alias("mae"), F.count(F.lit(1)).alias("days"))
-
-
+    cut = end - timedelta(days=int(holdout_days))
+    method = better_method(series.where(F.col("day") <= F.lit(cut)), cut, holdout_days)
+    errors = holdout_errors(series, end, holdout_days).withColumn("forecast", F.col(method))
+    long = errors.unpivot(["merchant", "day"], ["forecast", *METHODS], "model", "err")
+    return long.groupBy("model").agg(F.avg("err").alias("mae"), F.count(F.lit(1)).alias("days"))

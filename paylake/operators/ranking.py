@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from paylake.sources.storage import materialize
+
 
 def range_cuts(df: DataFrame, columns, ranges: int = 64) -> dict:
     """Sampled boundaries cutting each numeric column into about ``ranges`` equal-count ranges.
@@ -63,3 +65,19 @@ def count_below_above(df: DataFrame, column: str, ranges: int = 64, splits: list
     return ranked.select(
         column, "n_below", (F.col("_total") - F.col("n_below") - F.col("_n")).alias("n_above")
     )
+
+
+def number_rows(df: DataFrame, order, name: str = "position") -> DataFrame:
+    """Append 1..n in the given order without sorting all rows in one task.
+
+    Rows are split into sorted ranges, numbered within their range and shifted by the size of the
+    earlier ranges (one small row per range). The ranges are stored, so that every later read sees
+    the same ones.
+    """
+    ranged = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    shifts = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    numbered = ranged.withColumn(name, place).join(F.broadcast(shifts), "_range")
+    return numbered.withColumn(name, F.col("_before") + F.col(name)).select(*df.columns, name)

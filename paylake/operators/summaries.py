@@ -7,8 +7,11 @@ one skewed task. Totals are exact decimal sums of the cent amounts, returned as
 doubles; means divide that double total by the row count.
 """
 
+import re
+import unicodedata
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -16,7 +19,9 @@ from pyspark.sql.window import Window
 from paylake.functions import calendar
 from paylake.functions.money import MONEY, as_money
 from paylake.operators.cleaning import PROCESSED_SQL
+from paylake.operators.ranking import number_rows
 from paylake.rules import DEFAULT_RULES, Rules
+from paylake.sources.storage import materialize
 
 COUNT = "transactions"
 REVENUE = "total_revenue_eur"
@@ -200,27 +205,53 @@ def dimension_summaries(processed: DataFrame, dimensions=DIMENSIONS) -> DataFram
 
 
 def merchant_revenue_share(processed: DataFrame) -> DataFrame:
-    """Each merchant's exact revenue, its share of all revenue and its rank (ties share a rank).
-
-    The windows run over the per-merchant aggregate (one row per merchant), not
-    over payments.
-    """
+    """Each merchant's exact revenue, its share of all revenue and its rank (ties share a rank)."""
     s = summarize(processed, "merchant", with_mean=False, keep_exact=True)
-    everything = Window.partitionBy()
-    ranked = Window.orderBy(F.col(_EXACT).desc())
-    grand = F.sum(_EXACT).over(everything)
-    return s.select(
+    placed = number_rows(s, [F.col(_EXACT).desc()])
+    grand = placed.agg(F.sum(_EXACT).cast("double").alias("total")).first()["total"]
+    first_of_ties = F.min("position").over(Window.partitionBy(_EXACT))
+    return placed.select(
         "merchant",
         F.col(REVENUE),
-        (F.col(_EXACT).cast("double") / grand.cast("double")).alias("revenue_share"),
-        F.rank().over(ranked).cast("int").alias("revenue_rank"),
+        (F.col(_EXACT).cast("double") / F.lit(grand)).alias("revenue_share"),
+        first_of_ties.cast("int").alias("revenue_rank"),
     )
 
 
 def sort_by_measure(summary: DataFrame, measure: str = REVENUE, key: str = "merchant") -> DataFrame:
     """Positions 1..n of a summary sorted by ``measure`` descending, ties by key with NULL last."""
-    w = Window.orderBy(*measure_order(measure, key))
-    return summary.select(F.row_number().over(w).cast("int").alias("position"), key, measure)
+    placed = number_rows(summary.select(key, measure), measure_order(measure, key))
+    return placed.select(F.col("position").cast("int").alias("position"), key, measure)
+
+
+_WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
+
+def fold_name(name: str | None) -> str | None:
+    """A name without differences of case, blanks and composed characters; accents and punctuation stay."""
+    if name is None:
+        return None
+    return _WHITE_SPACE.sub(" ", unicodedata.normalize("NFC", name.upper().lower())).strip(" ")
+
+
+def merchant_summary_normalised(processed: DataFrame) -> DataFrame:
+    """Count, total, mean and largest euro payment per folded merchant name, highest revenue first.
+
+    Spark has no Unicode normal forms, so names are folded in Python: once per spelling, after the
+    payments have been added up.
+    """
+    @F.pandas_udf("string")
+    def fold(names: pd.Series) -> pd.Series:
+        return names.map(fold_name)
+
+    spellings = summarize(processed, "merchant", with_mean=False, with_largest=True, keep_exact=True)
+    merged = (
+        spellings.withColumn("merchant", fold("merchant"))
+        .groupBy("merchant")
+        .agg(F.sum(COUNT).alias(COUNT), F.sum(_EXACT).cast("double").alias(REVENUE), F.max(LARGEST).alias(LARGEST))
+    )
+    mean = (F.col(REVENUE) / F.col(COUNT)).alias(MEAN)
+    return order_by_measure(merged.select("merchant", COUNT, REVENUE, mean, LARGEST), REVENUE, "merchant")
 
 
 def sort_chronological(time_rows: DataFrame) -> DataFrame:
@@ -252,53 +283,33 @@ class UnbalancedSummary(AssertionError):
     """A summary's counts or totals do not add up to the processed table's."""
 
 
-def reconciliation(processed: DataFrame) -> DataFrame:
-    """Per summary: summed transactions and exact revenue, and whether both match the table.
+def reconciliation(processed: DataFrame, published: dict[str, DataFrame]) -> DataFrame:
+    """Per published summary: its transactions and revenue, and whether both match the processed table.
 
-    The processed table's own count and total join the five summary rows as a
-    sixth row; a window over those six rows compares them.
+    ``published`` maps names to summaries as read back. Totals are compared in cents; beyond about
+    4 * 10^13 euros the published doubles no longer hold every cent, and their rounding is allowed for.
     """
-    specs = {
-        "merchant_summary": ["merchant"],
-        "time_summary": ["day_of_week", "is_weekend", "hour"],
-        "category_summary": ["category"],
-        "country_summary": ["country"],
-        "payment_summary": ["payment_method"],
-    }
-    parts = []
-    for name, keys in specs.items():
-        s = summarize(processed, keys, with_mean=False, keep_exact=True)
-        parts.append(
-            s.agg(F.sum(COUNT).alias(COUNT), F.sum(_EXACT).alias(_EXACT)).withColumn("summary", F.lit(name))
+    def totals(df: DataFrame, name: str, count, revenue: str) -> DataFrame:
+        return df.agg(
+            F.lit(name).alias("summary"),
+            F.coalesce(count, F.lit(0)).cast("long").alias(COUNT),
+            F.coalesce(F.sum(F.col(revenue).cast(MONEY)), F.lit(0)).cast(MONEY).alias(_EXACT),
         )
-    whole = processed.agg(
-        F.count(F.lit(1)).alias(COUNT), F.sum(F.col("amount_eur").cast(MONEY)).alias(_EXACT)
-    ).withColumn("summary", F.lit("processed"))
-    rows = reduce(DataFrame.unionByName, parts + [whole])
-    rows = rows.select(
-        "summary",
-        F.coalesce(F.col(COUNT), F.lit(0)).cast("long").alias(COUNT),
-        F.coalesce(F.col(_EXACT), F.lit(0)).cast("decimal(38,2)").alias(_EXACT),
-    )
-    everything = Window.partitionBy()
-    is_whole = F.col("summary") == F.lit("processed")
-    want_n = F.max(F.when(is_whole, F.col(COUNT))).over(everything)
-    want_total = F.max(F.when(is_whole, F.col(_EXACT))).over(everything)
-    return rows.select(
-        "summary",
-        COUNT,
-        F.col(_EXACT).cast("double").alias(REVENUE),
-        ((F.col(COUNT) == want_n) & (F.col(_EXACT) == want_total)).alias("balanced"),
-    ).where(~is_whole)
+
+    whole = totals(processed, "processed", F.count(F.lit(1)), "amount_eur").first()
+    rows = reduce(DataFrame.unionByName, [totals(df, name, F.sum(COUNT), REVENUE) for name, df in published.items()])
+    off = F.abs(F.col(_EXACT) - F.lit(whole[_EXACT])).cast("double")
+    balanced = (F.col(COUNT) == F.lit(whole[COUNT])) & (off <= F.lit(float(whole[_EXACT]) * 2.0**-52))
+    return rows.select("summary", COUNT, F.col(_EXACT).cast("double").alias(REVENUE), balanced.alias("balanced"))
 
 
 def check_balanced(reconciled: DataFrame) -> DataFrame:
-    """Raise :class:`UnbalancedSummary` unless every summary adds up; returns the rows."""
-    bad = [r["summary"] for r in reconciled.where(~F.col("balanced")).select("summary").collect()]
+    """Raise :class:`UnbalancedSummary` unless every summary adds up; returns the checked rows."""
+    checked = materialize(reconciled)
+    bad = [r["summary"] for r in checked.where(~F.col("balanced")).select("summary").collect()]
     if bad:
         raise UnbalancedSummary(f"summaries do not add up to the processed table: {bad}")
-    return reconciled
-
+    return checked
 
 
 # ---------------------------------------------------------------------------

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paylake.operators import cleaning, quality
 from paylake.rules import DEFAULT_RULES, Rules
+from paylake.sources.csv import load_with_quarantine
 from paylake.sources.parquet import Verification, verify_table, write_table
 
 
@@ -52,6 +53,21 @@ def run_etl(spark: SparkSession, raw: DataFrame, processed_path: str, rules: Rul
     return EtlResult(audit, funnel, processed_path, verification)
 
 
+def merge_uploads(
+    spark: SparkSession, raw: DataFrame, lines: DataFrame, root: str, rules: Rules = DEFAULT_RULES
+) -> tuple[EtlResult, dict]:
+    """Clean uploaded CSV lines together with delivered records into ``<root>/processed``.
+
+    Malformed lines go to ``<root>/quarantine`` with a reason. A record that several files or both sources
+    hold counts once, so merging a file again changes nothing. Returns the run and the counts of loaded and
+    quarantined lines.
+    """
+    counts = load_with_quarantine(lines, f"{root}/uploaded", f"{root}/quarantine")
+    uploaded = spark.read.parquet(f"{root}/uploaded")
+    together = cleaning.business(raw).unionByName(cleaning.business(uploaded))
+    return run_etl(spark, together, f"{root}/processed", rules), counts
+
+
 def check_rows(verification: Verification, counts: dict) -> None:
     """Fail if the table read back doesn't hold the rows that the audit saw pass."""
     if verification.rows != counts["positive_amount"]:

@@ -2,7 +2,7 @@
 
 Each summary is a narrow columnar scan of the processed table (two to four of
 its sixteen columns) and one partial-then-final aggregation; the results are
-bounded by the number of groups and are written as single ordered files.
+bounded by the number of groups and are written in sorted ranges.
 """
 
 from concurrent.futures import ThreadPoolExecutor

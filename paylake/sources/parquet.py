@@ -31,15 +31,16 @@ def write_table(df: DataFrame, path: str) -> str:
 
 
 def write_ordered(df: DataFrame, path: str, order) -> str:
-    """Write a small sorted summary as one file so that reading it back keeps the order.
-
-    Only for outputs whose size is bounded by the number of groups (summaries,
-    top-k), never for payment-level tables.
-    """
-    df.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+    """Write a sorted summary, replacing earlier output; each file holds one range of the order."""
+    df.orderBy(*order).write.mode("overwrite").parquet(path)
     return path
 
 
+def read_ordered(spark: SparkSession, path: str, order) -> DataFrame:
+    """A summary written by :func:`write_ordered`, in its order (Spark reads files in any order)."""
+    return spark.read.parquet(path).orderBy(*order)
+
+
 @dataclass
 class Verification:
     """What a written table holds when read back."""

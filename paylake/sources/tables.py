@@ -8,6 +8,7 @@ PAYMENT_RAW = "payment_raw"
 PAYMENT_CSV_LINES = "payment_csv_lines"
 FX_RATES = "fx_rates"
 DISPUTE_CASES = "dispute_cases"
+PAYMENT_REVERSALS = "payment_reversals"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-TABLES = ("payment_raw", "payment_csv_lines", "fx_rates", "dispute_cases")
+TABLES = ("payment_raw", "payment_csv_lines", "fx_rates", "dispute_cases", "payment_reversals")
 
 
 def data_root() -> str:

@@ -109,8 +109,9 @@ def test_time_summary_order(processed):
 
 
 def test_reconciliation_balances(processed):
-    rows = summaries.check_balanced(summaries.reconciliation(processed)).collect()
-    assert len(rows) == 5 and all(r.balanced for r in rows)
+    published = {"merchant_summary": summaries.merchant_summary(processed), "time_summary": summaries.time_summary(processed)}
+    rows = summaries.check_balanced(summaries.reconciliation(processed, published)).collect()
+    assert len(rows) == 2 and all(r.balanced for r in rows)
 
 
 def test_etl_observed_counts_match_the_audit(spark, raw, scratch):

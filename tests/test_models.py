@@ -62,10 +62,25 @@ def test_trend_matches_numpy_least_squares(spark, small):
     assert all(r.forecast_revenue_eur >= 0 for r in got)
 
 
-def test_backtest_reports_both_models(spark, small):
+def test_backtest_scores_every_merchant_day(spark, small):
     processed = cleaning.process(raw_payments(spark, small))
+    merchants = processed.where(F.col("timestamp").isNotNull()).select("merchant").distinct().count()
     rows = {r.model: r for r in models.backtest_forecast(processed, 7).collect()}
-    assert set(rows) == {"trend_weekday", "trailing_mean"} and all(r.mae >= 0 for r in rows.values())
+    assert set(rows) == {"forecast", "trend_weekday", "trailing_mean"} and all(r.mae >= 0 for r in rows.values())
+    assert {r.days for r in rows.values()} == {7 * merchants}
+
+
+def test_all_merchants_are_forecast_from_the_last_day_of_the_data(spark):
+    # Made-up sales for the test: one merchant stopped selling in January.
+    days = [("open", dt.datetime(2025, 1, 1) + dt.timedelta(days=i), 10.0) for i in range(60)]
+    days += [("closed", dt.datetime(2025, 1, 1) + dt.timedelta(days=i), 10.0) for i in range(10)]
+    sales = spark.createDataFrame(days, "merchant string, timestamp timestamp_ntz, amount_eur double")
+    got = models.forecast_daily_revenue(sales, 2).collect()
+    assert {(r.merchant, r.forecast_date) for r in got} == {
+        (m, dt.date(2025, 3, d)) for m in ("open", "closed") for d in (2, 3)
+    }
+    assert all(abs(r.forecast_revenue_eur - 10) < 1e-6 for r in got if r.merchant == "open")
+    assert all(r.forecast_revenue_eur < 1 for r in got if r.merchant == "closed")
 
 
 def test_segments_on_no_or_one_customer(spark, small):
