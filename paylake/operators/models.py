@@ -271,16 +271,20 @@ def holdout_errors(series: DataFrame, end, days: int) -> DataFrame:
 
 
 def better_method(series: DataFrame, end, days: int) -> str:
-    """The method with the smaller mean error on the last ``days`` days; the plainer one on a tie."""
-    errors = holdout_errors(series, end, days).agg(*[F.avg(m).alias(m) for m in METHODS]).first()
-    trend, mean = (errors[m] for m in METHODS)
-    return METHODS[0] if trend is not None and trend < mean else METHODS[1]
+    """The method to use, from the errors on the last ``days`` days.
+
+    One week is a short test, so the trend must beat the plainer mean by more than one standard error.
+    """
+    trend, mean = METHODS
+    gain = F.col(mean) - F.col(trend)
+    found = holdout_errors(series, end, days).agg(F.avg(gain).alias("gain"), (F.stddev(gain) / F.sqrt(F.count(gain))).alias("error")).first()
+    return trend if found["error"] is not None and found["gain"] > found["error"] else mean
 
 
 def forecast_daily_revenue(processed: DataFrame, horizon: int = 7) -> DataFrame:
     """Euro revenue per merchant on the ``horizon`` days after the last day of the data.
 
-    Both methods are tried on the last ``horizon`` days of the history, and the better one is used.
+    Both methods are tried on the last ``horizon`` days of the history (see :func:`better_method`).
     """
     series = materialize(daily_revenue(processed))
     end = last_day(series)

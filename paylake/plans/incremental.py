@@ -5,7 +5,9 @@ State lives in a store folder:
 - ``commits/batch=N``: the files of committed batch N (written last, so a batch
   counts only once its outputs are complete);
 - ``processed/batch=N``: the processed rows added by batch N;
-- ``keys/batch=N``: record keys (SHA-256 of the ten business columns) of those rows.
+- ``keys/batch=N/month=M``: record keys (SHA-256 of the ten business columns) of those rows, by month
+  of payment. Copies of a record share its month, so a batch looks only at the months that it touches;
+- ``arrivals/...``: the rows waiting for ingest, laid out by batch, so that each batch reads only its own.
 
 A run takes the oldest uncommitted files (by arrival), drops records already
 merged by committed batches with an anti-join on the record key, writes batch N
@@ -16,19 +18,29 @@ after its commit is skipped.
 """
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylake.operators import cleaning
+from paylake.operators.ranking import number_rows
 from paylake.rules import DEFAULT_RULES, Rules
 from paylake.schema import PROCESSED_SCHEMA
-from paylake.sources.storage import exists
+from paylake.sources.storage import exists, materialize
 
 _COMMIT_SCHEMA = T.StructType(
     [T.StructField("source_file", T.StringType()), T.StructField("batch", T.LongType())]
 )
+_KEY_SCHEMA = T.StructType(
+    [T.StructField("_key", T.StringType()), T.StructField("batch", T.LongType()), T.StructField("month", T.IntegerType())]
+)
+
+
+def _month():
+    """Month of payment as one number, such as 202503; 0 without a time."""
+    return F.coalesce(F.year("timestamp") * 100 + F.month("timestamp"), F.lit(0))
 
 
 @dataclass
@@ -69,27 +81,23 @@ def ingest_next(
         .orderBy("ingested_at", "source_file")
         .limit(int(max_files))
     )
-    # Only the names of this batch's files reach the driver (at most max_files).
-    files = [r["source_file"] for r in pending.select("source_file").collect()]
+    pending = materialize(pending.select("source_file"))
+    files = pending.count()
     if not files:
         return IngestRun(None, 0, 0)
     batch = done + 1
-    rows = cleaning.business(raw.where(F.col("source_file").isin(*files)))
-    fresh = rows.distinct().withColumn("_key", cleaning.record_key())
-    seen = _read_partitioned(
-        spark, f"{store}/keys", T.StructType([T.StructField("_key", T.StringType()), T.StructField("batch", T.LongType())])
-    ).where(F.col("batch") <= F.lit(done))
-    added = fresh.join(seen, "_key", "left_anti")
-    kept = cleaning.keep_positive(cleaning.keep_currencies(added, rules))
-    processed = cleaning.enrich(cleaning.fill_missing(kept, "merchant", rules.merchant_placeholder).drop("_key"), rules)
-    keys = kept.select("_key")
+    rows = cleaning.business(raw.join(pending, "source_file", "left_semi")).distinct()
+    valid = cleaning.keep_positive(cleaning.keep_currencies(rows, rules))
+    fresh = materialize(valid.withColumn("_key", cleaning.record_key()).withColumn("month", _month()))
+    months = [r["month"] for r in fresh.select("month").distinct().collect()]
+    seen = _read_partitioned(spark, f"{store}/keys", _KEY_SCHEMA).where(F.col("month").isin(months) & (F.col("batch") <= F.lit(done)))
+    kept = materialize(fresh.join(seen, ["month", "_key"], "left_anti"))
+    processed = cleaning.enrich(cleaning.fill_missing(kept, "merchant", rules.merchant_placeholder), rules)
     processed.write.mode("overwrite").parquet(f"{store}/processed/batch={batch}")
-    keys.write.mode("overwrite").parquet(f"{store}/keys/batch={batch}")
+    kept.select("_key", "month").write.mode("overwrite").partitionBy("month").parquet(f"{store}/keys/batch={batch}")
     added_rows = spark.read.parquet(f"{store}/processed/batch={batch}").count()
-    spark.createDataFrame([(f,) for f in files], "source_file string").write.mode("overwrite").parquet(
-        f"{store}/commits/batch={batch}"
-    )
-    return IngestRun(batch, len(files), added_rows)
+    pending.write.mode("overwrite").parquet(f"{store}/commits/batch={batch}")
+    return IngestRun(batch, files, added_rows)
 
 
 def processed_table(spark: SparkSession, store: str) -> DataFrame:
@@ -104,12 +112,17 @@ def processed_table(spark: SparkSession, store: str) -> DataFrame:
 def ingest_all(
     spark: SparkSession, raw: DataFrame, store: str, max_files: int, rules: Rules = DEFAULT_RULES
 ) -> list[IngestRun]:
-    """Run :func:`ingest_next` until no uncommitted file is left."""
+    """Merge every uncommitted file of ``raw``, ``max_files`` at a time, oldest arrival first."""
+    arrivals = f"{store.rstrip('/')}/arrivals/{uuid4().hex}"
+    files = raw.groupBy("source_file").agg(F.max("ingested_at").alias("_arrival"))
+    waiting = files.join(committed_files(spark, store), "source_file", "left_anti")
+    numbered = number_rows(waiting, [F.col("_arrival"), F.col("source_file")], "_place")
+    turns = numbered.select("source_file", F.floor((F.col("_place") - 1) / int(max_files)).cast("int").alias("_turn"))
+    staged = raw.join(turns, "source_file").repartitionByRange("_turn", "source_file", "transaction_id")
+    staged.write.partitionBy("_turn").parquet(arrivals)
+    last = numbered.agg(F.max("_place").alias("n")).first()["n"] or 0
     runs = []
-    while True:
-        run = ingest_next(spark, raw, store, max_files, rules)
-        if run.batch is None:
-            return runs
-        runs.append(run)
-
-
+    for turn in range(-(-last // int(max_files))):
+        rows = spark.read.schema(raw.schema).parquet(f"{arrivals}/_turn={turn}")
+        runs.append(ingest_next(spark, rows, store, max_files, rules))
+    return runs
