@@ -462,7 +462,7 @@ def amount_outliers_by_category(spark: SparkSession, data_dir: str) -> DataFrame
 
 def amount_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each customer's usual spending and flag payments that deviate from it."""
-    processed = _processed(spark, data_dir)
+    processed = materialize(_processed(spark, data_dir).select("transaction_id", "customer_id", "timestamp", "amount_eur"))
     return outliers.flag_unusual_amounts(processed, outliers.customer_spending_model(processed))
 
 

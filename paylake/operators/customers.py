@@ -48,11 +48,9 @@ def running_spend(processed: DataFrame) -> DataFrame:
        (number of ranges) rows per customer;
     4. the values are joined back to the payments on (customer, timestamp).
     """
-    rows = processed.select(
-        "transaction_id", "customer_id", "timestamp", "amount_eur", F.col("amount_eur").cast(MONEY).alias("_cents")
-    )
+    rows = materialize(processed.select("transaction_id", "customer_id", "timestamp", "amount_eur"))
     instants = rows.groupBy("customer_id", "timestamp").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_cents").alias("_t")
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("amount_eur").cast(MONEY)).alias("_t")
     )
     ranged = materialize(
         instants.repartitionByRange(
@@ -234,16 +232,18 @@ GROUP BY c.cohort_month, a.activity_month
 def churn_flags(processed: DataFrame, quiet_days: int = 60) -> DataFrame:
     """Known customers whose last purchase lies more than ``quiet_days`` before the data's last day.
 
-    The data's last day is one aggregate value; each customer's last purchase,
-    payments and exact spend come from one grouped pass.
+    Each customer's last purchase, payments and exact spend come from one grouped pass, which is stored;
+    the data's last day is the latest of the last purchases.
     """
     known = processed.where(F.col("customer_id").isNotNull() & F.col("timestamp").isNotNull())
-    end = known.agg(F.max(event_date(F.col("timestamp"))).alias("d")).first()["d"]
-    per = known.groupBy("customer_id").agg(
-        F.max("timestamp").alias("last_purchase"),
-        F.count(F.lit(1)).alias("transactions"),
-        F.sum(F.col("amount_eur").cast(MONEY)).cast("double").alias("total_spent_eur"),
+    per = materialize(
+        known.groupBy("customer_id").agg(
+            F.max("timestamp").alias("last_purchase"),
+            F.count(F.lit(1)).alias("transactions"),
+            F.sum(F.col("amount_eur").cast(MONEY)).cast("double").alias("total_spent_eur"),
+        )
     )
+    end = per.agg(F.max(event_date(F.col("last_purchase"))).alias("d")).first()["d"]
     if end is None:
         return per.select(
             "customer_id", "last_purchase", F.lit(None).cast("int").alias("days_quiet"),

@@ -4,6 +4,7 @@ one scan for the ETL stage, pruned columns and pushed filters."""
 import pytest
 from pyspark.sql import functions as F
 
+from paylake import jobs
 from paylake.operators import cleaning, summaries
 from paylake.plans.etl import processed_with_audit
 from paylake.sources.tables import raw_payments
@@ -44,3 +45,11 @@ def test_top_k_does_not_sort_everything(spark, small):
     plan = _plan(summaries.customer_summary(cleaning.process(raw_payments(spark, small))))
     assert "TakeOrderedAndProject" in plan
     assert "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize(
+    "job", ["customer_running_spend", "customer_churn_flags", "amount_outliers_by_category", "amount_anomaly_model"]
+)
+def test_cleaning_runs_once_where_its_rows_are_used_twice(spark, small, job):
+    # The stored rows replace the scan and the dedup in what is left of the plan.
+    assert "FileScan" not in _plan(getattr(jobs, job)(spark, small))
