@@ -2,9 +2,13 @@
 
 ``run(spark, data_dir)`` applies :data:`STAGES` to the documents of a data folder. Every stage's result
 is written as Parquet to the session's shared checkpoint folder, and the next stage reads it.
+
+Columns beyond those that a stage needs pass through, whatever their names. Null and empty texts have
+no language and go first. Documents are told apart by their id: those without one go with the near
+duplicates, and rows that share an id stay or go together there.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.llm.decontaminate import find_leaks
@@ -17,14 +21,24 @@ from paylake.sources.storage import new_folder
 from paylake.sources.tables import load
 
 
+def whole(docs: DataFrame) -> DataFrame:
+    """Id, text and the whole row as ``document``, so that no column's name meets one of an operator."""
+    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
+def with_text(docs: DataFrame, columns: list[str], text: Column) -> list[Column]:
+    """The columns of ``document`` with another text and its length."""
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return [changed.get(c, docs["document"][c]).alias(c) for c in columns]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without letters, and those of which no language covers a third.
 
     Texts in two languages, such as one with a foreign notice or quotation, stay.
     """
-    others = tuple(c for c in docs.columns if c != "doc_id")
-    found = identify_languages(docs, train(docs), carry=others)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 1 / 3)).select(docs.columns)
+    found = identify_languages(whole(docs), train(docs), carry=("document",))
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 1 / 3)).select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,10 +52,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     Documents of which nothing is left go.
     """
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "n_chars"))
-    kept = remove_repeated_passages(docs, width=20, carry=others)
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    return kept.where("n_words > n_removed").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    kept = remove_repeated_passages(whole(docs), width=20, carry=("document",)).where("n_words > n_removed")
+    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("document.text"))
+    return kept.select(with_text(kept, docs.columns, text))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,14 +66,16 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats or drops documents so that sources meet their weights; ``copy`` numbers the repeats.
 
-    The one document per source that is taken in part is cut after the words taken.
+    The one document per source that is taken in part is cut after the words taken. Rows that share an
+    id are taken as often as the one taken most.
     """
-    mixed = mix_sources(docs, weights=(5, 2, 1), share=1.5, most=2).where("taken > 0").select("doc_id", "size", "taken")
-    copies = docs.join(mixed, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+    mixed = mix_sources(docs, weights=(5, 2, 1), share=1.5, most=2).where("taken > 0")
+    mixed = mixed.groupBy("doc_id").agg(F.max(F.struct("taken", "size")).alias("most")).select("doc_id", "most.*")
+    copies = whole(docs).join(mixed, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
     words = F.col("taken") - (F.col("copy") - 1) * F.col("size")
     first = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), words.cast("int")), " ")
     text = F.when(words < F.col("size"), first).otherwise(F.col("text"))
-    return copies.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns, "copy")
+    return copies.select(*with_text(copies, [c for c in docs.columns if c != "copy"], text), "copy")
 
 
 STAGES = [

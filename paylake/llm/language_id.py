@@ -126,7 +126,8 @@ def viterbi(scores: np.ndarray, rows: np.ndarray, switch: float) -> np.ndarray:
 def train(labelled: DataFrame, sample: int = 500, longest: int = 20_000, text_col: str = "text", lang_col: str = "lang") -> Model:
     """Model from about ``sample`` texts of up to ``longest`` characters per language.
 
-    The sample is drawn by a hash of the text, so that it doesn't depend on order or partitioning.
+    The sample is drawn by a hash of the text, so that it doesn't depend on order or partitioning, and
+    copies of a text count once.
     Rows with a null text or language don't count. The model and the counts sent to the executors have
     one entry per language.
     """
@@ -135,7 +136,7 @@ def train(labelled: DataFrame, sample: int = 500, longest: int = 20_000, text_co
     )
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    rows = known.join(F.broadcast(counts), "lang").where(draw < F.lit(sample) / F.col("n")).select("text", "lang").collect()
+    rows = known.join(F.broadcast(counts), "lang").where(draw < F.lit(sample) / F.col("n")).select("text", "lang").distinct().collect()
     return Model.fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 

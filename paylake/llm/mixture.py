@@ -84,7 +84,8 @@ def mix_sources(
     ``taken`` counts the words that the mix takes from the document, repeats included. It is a
     multiple of ``size`` for all documents but one per source. Draws depend on ids and ``seed`` only,
     so reruns agree. Null and empty texts have size 0 and are never taken; null is a source of its
-    own; an empty table gives an empty result. Ids must be unique. Other columns are ignored.
+    own; an empty table gives an empty result. Repeated rows and rows without an id are documents of
+    their own. Other columns are ignored.
     """
     words = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
     sized = materialize(docs.select(F.col(id_col).cast("long").alias("id"), F.col(source_col).alias("source"), words.alias("size")))
@@ -92,33 +93,27 @@ def mix_sources(
     targets = source_targets(sources.select("source", "source_size"), weights, share, most)
     targets = targets.withColumnRenamed("source", "name")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rated = sized.join(targets, F.col("source").eqNullSafe(F.col("name"))).drop("name").withColumn("rate", rate)
-    rated = rated.withColumn("whole", F.floor("rate"))
+    rated = sized.join(targets, F.col("source").eqNullSafe(F.col("name"))).select(
+        "id", "source", "size", "source_size", "target", F.floor(rate).alias("whole"),
+        F.when(F.col("size") > 0, rate - F.floor(rate)).otherwise(0.0).alias("share"),
+    )
+    columns = rated.columns
 
     def meet(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("draw", "ascending"), ("id", "ascending")])
+        table = table.sort_by([("draw", "ascending"), ("id", "ascending"), ("size", "ascending")])
         shares = pivot(*(table[c].to_pylist() for c in ("size", "share", "draw")))
-        return table.select(["id", "source", "size"]).append_column("share", pa.array(shares, pa.float64()))
+        return table.select(columns[:-1]).append_column("share", pa.array(shares, pa.float64()))
 
-    columns = ["id", "source", "size", "share"]
-    fraction = (F.col("rate") - F.col("whole")).alias("share")
-    waiting = rated.where("size > 0 and rate > whole").select("id", "source", "size", fraction)
+    waiting = rated.where("share > 0")
     most_docs = sources.agg(F.max("n")).first()[0] or 0
-    settled, groups, level = [], math.ceil(most_docs / group), 0
+    settled, groups, level = rated.where("share = 0"), math.ceil(most_docs / group), 0
     while True:
         draw = F.pmod(F.xxhash64("id", F.lit(seed + level)), F.lit(1 << 40)) / (1 << 40)
         dealt = waiting.withColumn("draw", draw).withColumn("group", F.pmod(F.xxhash64(F.lit(seed + level), "id"), F.lit(max(1, groups))))
-        met = materialize(dealt.groupBy("source", "group").applyInArrow(meet, waiting.select(*columns).schema))
+        met = materialize(dealt.groupBy("source", "group").applyInArrow(meet, rated.schema))
         if groups <= 1:
-            settled.append(met)
             break
-        settled.append(met.where("share in (0, 1)"))
+        settled = settled.union(met.where("share in (0, 1)"))
         waiting, groups, level = met.where("share not in (0, 1)"), math.ceil(groups / group), level + 1
-    shares = settled[0]
-    for more in settled[1:]:
-        shares = shares.union(more)
-    shares = shares.select("id", "share")
-    taken = F.col("size") * F.col("whole") + F.round(F.col("size") * F.coalesce("share", F.lit(0.0)))
-    return rated.join(shares, "id", "left").select(
-        F.col("id").alias(id_col), "size", "source_size", "target", taken.cast("long").alias("taken")
-    )
+    taken = F.col("size") * F.col("whole") + F.round(F.col("size") * F.col("share"))
+    return settled.union(met).select(F.col("id").alias(id_col), "size", "source_size", "target", taken.cast("long").alias("taken"))

@@ -28,6 +28,8 @@ from paylake.llm.words import chunks, windows, word_hashes
 
 #: Documents with ids in one run of this length form a block, the unit that is held in memory.
 BLOCK_IDS = 1024
+#: Blocks that share the documents without an id.
+UNNAMED_BLOCKS = 1 << 16
 #: Bytes of text whose hashes share a bucket.
 BUCKET_BYTES = 12_000_000
 #: Hashes a task holds before it sends them.
@@ -48,13 +50,16 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """One row per document: its id, ``n_words``, ``n_removed``, ``kept`` and the ``carry`` columns.
 
-    ``kept`` holds the words left, joined by one blank. Ids must be unique and not null. A null or
-    empty text has no words and gives an empty ``kept``; a text shorter than ``width`` words loses
-    nothing; an empty table gives an empty result. Other columns of ``docs`` are ignored.
+    ``kept`` holds the words left, joined by one blank. Of rows with the same id one counts as the
+    earlier; rows without an id come after all others. A null or empty text has no words and gives an
+    empty ``kept``; a text shorter than ``width`` words loses nothing; an empty table gives an empty
+    result. Other columns of ``docs`` are ignored.
     """
     docs = docs.select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.struct(F.lit(0).alias("_"), *carry).alias("rest")
-    ).withColumn("block", F.floor(F.col("id") / BLOCK_IDS))
+    )
+    unnamed = F.pmod(F.xxhash64("text"), F.lit(UNNAMED_BLOCKS)) + (1 << 54)
+    docs = docs.withColumn("block", F.coalesce(F.floor(F.col("id") / BLOCK_IDS), unnamed))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
     bounds = np.array([(i << 64) // buckets for i in range(1, buckets)], dtype=np.uint64)

@@ -66,7 +66,7 @@ def with_next(docs: DataFrame, order: str, columns: tuple[str, ...], ranges: int
     """Adds ``next``, a struct of ``columns`` of the row with the next smaller ``order``; the last gets the first's.
 
     Rows are cut into ranges of ``order``, each sorted in a task of its own. The first row of each
-    range also visits the range before it, where it closes the gap. ``order`` must be unique.
+    range also visits the range before it, where it closes the gap. ``order`` must not be null.
     """
     splits = range_cuts(docs, [order], ranges)[order]
     cut = lambda df: Bucketizer(splits=splits, inputCol="_at", outputCol="_range").transform(df.withColumn("_at", F.col(order).cast("double"))).drop("_at")
@@ -87,14 +87,17 @@ def edited_fingerprints(docs: DataFrame, k: int = 5, window: int = 8, id_col: st
     An edited copy has its last third replaced by the beginning of the next document, in descending
     order of ids. Returns per document its id, ``n_chars``, ``edited``, ``picks``, ``edited_picks``,
     and the likeness of its fingerprint to the edited copy's and to the next document's. A null text
-    counts as empty, and two empty fingerprints are alike. Ids must be unique. An empty table gives an
-    empty result. Other columns are ignored.
+    counts as empty, and two empty fingerprints are alike. Rows with the same id follow each other in
+    any order; a row without an id has an empty text as its next. An empty table gives an empty result.
+    Other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     docs = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    paired = with_next(docs.withColumn("picks", picks(F.col("text"), k, window)), "id", ("text", "picks"), ranges)
-    sized = paired.withColumn("n_chars", F.length("text")).withColumn("cut", F.floor(F.col("n_chars") / 3).cast("int"))
+    picked = docs.withColumn("picks", picks(F.col("text"), k, window))
+    nothing = F.struct(F.lit("").alias("text"), F.array().cast("array<long>").alias("picks"))
+    paired = with_next(picked.where("id is not null"), "id", ("text", "picks"), ranges)
+    sized = paired.union(picked.where("id is null").withColumn("next", nothing)).withColumn("n_chars", F.length("text")).withColumn("cut", F.floor(F.col("n_chars") / 3).cast("int"))
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - F.col("cut")), F.substring("next.text", F.lit(1), F.col("cut")))
     both = sized.withColumn("edited", edited).withColumn("edited_picks", picks(F.col("edited"), k, window))
     like = lambda other: let(hashes(F.col("picks")), lambda a: let(hashes(F.col(other)), lambda b: likeness(a, b)))
