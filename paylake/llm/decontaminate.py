@@ -1,11 +1,13 @@
-"""Benchmark passages inside documents, exact or paraphrased, by latent semantic retrieval.
+"""Benchmark items inside documents, whole or edited.
 
-Words are weighted by how rare they are in the whole corpus. A distributed randomised SVD of the
-benchmark's weighted passages gives a latent space, in which short windows of every document look for
-benchmark passages by cosine. Two checks on the words themselves follow: the longest common
-subsequence must hold most of the item, and the item's answer, its rarest words, must be there.
+A document holds an item if a stretch of its words repeats most of the item in order (longest common
+subsequence) and has the item's answer, its rarest words. Rare words are also how items are looked up:
+only where enough of an item's answer stands close together are the words compared. That loses
+nothing, whatever stands around an item and however many items there are.
 """
 
+import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,8 +21,8 @@ from paylake.llm.words import chunks, word_hashes
 
 #: Slots that count the corpus's words; words that share a slot share a weight.
 SLOTS = 1 << 16
-#: Words of a document window and the step between windows; words of a benchmark passage and its step.
-WINDOW, STEP, PASSAGE, PASSAGE_STEP = 24, 8, 32, 16
+#: An item of n words is looked for in stretches of 2 n + SLACK words, which begin up to STEP words apart.
+SLACK, STEP = 24, 8
 #: Benchmark text that is sent to the executors at once; a larger benchmark takes several passes.
 INDEX_BYTES = 8_000_000
 SHORTEST = 8
@@ -36,11 +38,8 @@ def _slot(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(48)).astype(np.int64)
 
 
-def word_weights(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Squared logarithm of the inverse frequency of each slot's words over all documents.
-
-    The square keeps windows of common words, which occur in most benchmark items, from looking alike.
-    """
+def word_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
+    """How often the words of each slot occur in all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, np.int64)
@@ -50,122 +49,89 @@ def word_weights(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         full = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"slot": pa.array(full), "n": pa.array(total[full])})
 
-    counts = np.ones(SLOTS)
+    counts = np.zeros(SLOTS, np.int64)
     rows = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
     for r in rows.collect():
-        counts[r["slot"]] += r["n"]
-    return (np.log(counts.sum() / counts) ** 2).astype(np.float32)
-
-
-def _vectors(parts: list[np.ndarray], vocabulary: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Weighted word counts of passages, one row each, scaled to length 1."""
-    out = np.zeros((len(parts), len(vocabulary)), np.float32)
-    for i, words in enumerate(parts):
-        np.add.at(out[i], np.searchsorted(vocabulary, words), weights[_slot(words)])
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
-
+        counts[r["slot"]] = r["n"]
+    return counts
 
-def _passages(words: np.ndarray) -> list[np.ndarray]:
-    return [words[i : i + PASSAGE] for i in range(0, max(1, len(words) - PASSAGE_STEP), PASSAGE_STEP)]
 
-
-def latent_space(items: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, rank: int, seed: int = 3) -> np.ndarray:
-    """Leading right singular vectors of the passages of ``items`` (``text``), one row per word.
-
-    Randomised range finding: tasks multiply their passages with a thin matrix and its result with the
-    transposed passages; only these thin products are summed. One power iteration sharpens them.
-    """
-
-    def product(thin: np.ndarray) -> np.ndarray:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(thin.shape, np.float32)
-            for batch in batches:
-                words, rows = words_of(batch["text"])
-                parts = [p for a, b in zip(rows, rows[1:]) for p in _passages(words[a:b])]
-                for i in range(0, len(parts), 256):
-                    own = _vectors(parts[i : i + 256], vocabulary, weights)
-                    total += own.T @ (own @ thin)
-            yield pa.RecordBatch.from_pydict({"part": pa.array([total.tobytes()], pa.binary())})
-
-        rows = items.select("text").coalesce(8).mapInArrow(run, "part binary").toLocalIterator()
-        return sum((np.frombuffer(r["part"], np.float32).reshape(thin.shape) for r in rows), np.zeros(thin.shape, np.float32))
-
-    thin = np.random.default_rng(seed).normal(size=(len(vocabulary), min(rank, len(vocabulary)))).astype(np.float32)
-    for _ in range(2):
-        thin = np.linalg.qr(product(thin))[0]
-    _, turn = np.linalg.eigh(thin.T @ product(thin))
-    return np.ascontiguousarray(thin @ turn, dtype=np.float32)
-
-
-def _rarest(words: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The quarter of the distinct words that weighs most."""
+def _rarest(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The rarest quarter of the distinct words."""
     distinct = np.unique(words)
-    return distinct[np.argsort(-weights[_slot(distinct)], kind="stable")[: -(-len(distinct) // 4)]]
+    return distinct[np.argsort(counts[_slot(distinct)], kind="stable")[: -(-len(distinct) // 4)]]
 
 
 @dataclass(frozen=True)
 class Index:
-    """Benchmark passages in latent space, with the words of their items."""
+    """Benchmark items by the words of their answers: ``owners[first[i]:first[i + 1]]`` have ``keys[i]``."""
 
     ids: list[int]
     words: list[np.ndarray]
     answers: list[np.ndarray]
-    vocabulary: np.ndarray
-    weights: np.ndarray
-    space: np.ndarray
-    latent: np.ndarray
-    owner: np.ndarray
+    keys: np.ndarray
+    first: np.ndarray
+    owners: np.ndarray
 
     @classmethod
-    def build(cls, items: DataFrame, weights: np.ndarray, rank: int) -> "Index | None":
+    def build(cls, items: DataFrame, counts: np.ndarray) -> "Index | None":
         rows = [r for r in items.collect() if r["text"]]
         words, starts = words_of(pa.array([r["text"] for r in rows], pa.string()))
         own = [(r["id"], words[a:b]) for r, a, b in zip(rows, starts, starts[1:]) if b - a >= SHORTEST]
         if not own:
             return None
-        vocabulary = np.unique(words)
-        parts = [(i, p) for i, (_, w) in enumerate(own) for p in _passages(w)]
-        space = latent_space(items, vocabulary, weights, rank)
-        latent = _vectors([p for _, p in parts], vocabulary, weights) @ space
-        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        return cls([i for i, _ in own], [w for _, w in own], [_rarest(w, weights) for _, w in own], vocabulary, weights, space, latent, np.array([i for i, _ in parts]))
-
-    def search(self, words: np.ndarray, rows: np.ndarray, cosine: float) -> Iterator[tuple[int, int, int]]:
-        """Row, item and first word of windows whose latent cosine with a passage of the item is high enough.
-
-        The cosine of a window can't pass the share of its weight that lies on benchmark words, so most
-        windows are settled by two running sums.
-        """
-        at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
-        weight = self.weights[_slot(words)]
-        known = self.vocabulary[at] == words
-        sums = np.zeros((2, len(words) + 1))
-        np.cumsum(weight.astype(np.float64) ** 2, out=sums[0, 1:])
-        np.cumsum(np.where(known, weight, 0).astype(np.float64) ** 2, out=sums[1, 1:])
-        sizes = np.diff(rows)
-        place = np.arange(len(words)) - np.repeat(rows[:-1], sizes)
-        left = np.repeat(rows[1:], sizes) - np.arange(len(words))
-        starts = np.flatnonzero((place % STEP == 0) & ((left >= WINDOW - STEP) | (place == 0)))
-        ends = np.minimum(starts + WINDOW, starts + left[starts])
-        whole, shared = sums[:, ends] - sums[:, starts]
-        worth = shared >= cosine**2 * np.maximum(whole, 1e-9)
-        starts, ends, norms = starts[worth], ends[worth], np.sqrt(whole[worth])
-        for k in range(0, len(starts), 1024):
-            spans = starts[k : k + 1024, None] + np.arange(WINDOW)
-            inside = spans < ends[k : k + 1024, None]
-            spans = np.where(inside, spans, 0)
-            amount = np.where(inside & known[spans], weight[spans], 0)
-            vectors = np.einsum("nw,nwk->nk", amount, self.space[at[spans]], optimize=True)
-            i, j = np.nonzero(vectors @ self.latent.T >= cosine * norms[k : k + 1024, None])
-            found = np.unique(np.stack([starts[k + i], self.owner[j]], axis=1), axis=0)
-            for start, item in found.tolist():
-                yield int(np.searchsorted(rows, start, side="right")) - 1, item, start
+        answers = [_rarest(w, counts) for _, w in own]
+        every = np.concatenate(answers)
+        order = np.argsort(every, kind="stable")
+        keys, first = np.unique(every[order], return_index=True)
+        owners = np.repeat(np.arange(len(own)), [len(a) for a in answers])[order]
+        return cls([i for i, _ in own], [w for _, w in own], answers, keys, np.append(first, len(every)), owners)
+
+    def search(self, words: np.ndarray, rows: np.ndarray, answer: float) -> Iterator[tuple[int, int, int, int]]:
+        """Row, item, and first and last word at which a stretch with enough of the item's answer can begin."""
+        at = np.minimum(np.searchsorted(self.keys, words), len(self.keys) - 1)
+        place = np.flatnonzero(self.keys[at] == words)
+        begin, end = self.first[at[place]], self.first[at[place] + 1]
+        many = end - begin
+        item = self.owners[np.repeat(begin - np.cumsum(many) + many, many) + np.arange(many.sum())]
+        order = np.argsort(item, kind="stable")
+        item, place = item[order], np.repeat(place, many)[order]
+        row = np.searchsorted(rows, place, side="right") - 1
+
+        needed = np.array([max(1, math.ceil(answer * len(a) - 1e-9)) for a in self.answers])
+        width = np.array([2 * len(w) + SLACK for w in self.words])
+        i = np.arange(len(item))
+        i = i[i + needed[item] <= len(item)]
+        j = i + needed[item[i]] - 1
+        close = (item[i] == item[j]) & (row[i] == row[j]) & (place[j] - place[i] < width[item[i]])
+        i, j = i[close], j[close]
+        item, row, last = item[i], row[i], place[i]
+        start = np.maximum(place[j] - width[item] + 1, rows[row])
+        new = np.ones(len(i) + 1, bool)
+        new[1:-1] = (item[1:] != item[:-1]) | (row[1:] != row[:-1]) | (start[1:] > last[:-1])
+        yield from zip(*(x.tolist() for x in (row[new[:-1]], item[new[:-1]], start[new[:-1]], last[new[1:]])))
 
     def confirm(self, item: int, near: np.ndarray, answer: float) -> float:
         """Share of the item's words in its longest common subsequence with ``near``; 0 without its answer."""
         own = self.words[item]
         return common(own.tolist(), near.tolist()) / len(own) if np.isin(self.answers[item], near).mean() >= answer else 0.0
 
+    def best(self, item: int, near: np.ndarray, starts: int, shared: float, answer: float) -> tuple[float, int]:
+        """The largest share in a stretch that begins in the first ``starts`` words, and where the copy begins."""
+        most, share, at = self.confirm(item, near, answer), 0.0, 0
+        if most < shared:
+            return 0.0, 0
+        width = 2 * len(self.words[item]) + SLACK + STEP
+        for i in range(0, starts, STEP):
+            found = self.confirm(item, near[i : i + width], answer)
+            if found > share:
+                share, at = found, i
+            if share == most:
+                break
+        own, stretch = self.words[item].tolist(), near[at : at + width].tolist()
+        length = common(own, stretch)
+        return share, at + bisect_left(range(len(stretch)), True, key=lambda i: common(own, stretch[i + 1 :]) < length)
+
 
 def common(a: list, b: list) -> int:
     """Length of the longest common subsequence, with one bit for each element of ``a``."""
@@ -180,12 +146,13 @@ def common(a: list, b: list) -> int:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, shared: float = 0.6, answer: float = 0.5, rank: int = 256,
+    docs: DataFrame, benchmark: DataFrame, shared: float = 0.6, answer: float = 0.5,
     id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
 ) -> DataFrame:
-    """One row per document and benchmark item found in it: ids, ``shared`` and ``at``, the word near which it begins.
+    """One row per document and benchmark item found in it: ids, ``shared`` and ``at``, the word at which it begins.
 
-    ``shared`` is the part of the item's words that the document repeats in order. Items of fewer than
+    ``shared`` is the part of the item's words that the document repeats in order; ``answer``, above 0, is
+    the part of its rarest words that must be there. Items of fewer than
     eight words are too short to tell from chance and are not searched. Null and empty texts give no
     row, nor does an empty table on either side. Other columns are ignored.
     """
@@ -193,29 +160,28 @@ def find_leaks(
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-size // INDEX_BYTES)
-    weights = word_weights(docs) if passes else None
+    counts = word_counts(docs) if passes else None
     schema = "id long, item long, shared double, at long"
     found = docs.sparkSession.createDataFrame([], schema)
     for i in range(passes):
-        index = Index.build(items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == i), weights, rank)
+        index = Index.build(items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == i), counts)
         if index:
-            found = found.union(docs.mapInArrow(_searcher(index, cosine, shared, answer), schema))
+            found = found.union(docs.mapInArrow(_searcher(index, shared, answer), schema))
     best = found.groupBy("id", "item").agg(F.max(F.struct("shared", (-F.col("at")).alias("at"))).alias("best"))
     return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.shared", (-F.col("best.at")).alias("at"))
 
 
-def _searcher(index: Index, cosine: float, shared: float, answer: float):
+def _searcher(index: Index, shared: float, answer: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, out, done = batch["id"].to_pylist(), [], 0
             for part in chunks(batch["text"]):
                 words, rows = words_of(part)
-                for row, item, start in index.search(words, rows, cosine):
-                    margin = len(index.words[item])
-                    near = words[max(rows[row], start - margin) : min(rows[row + 1], start + WINDOW + margin)]
-                    share = index.confirm(item, near, answer)
+                for row, item, start, last in index.search(words, rows, answer):
+                    stop = min(rows[row + 1], last + 2 * len(index.words[item]) + SLACK + STEP)
+                    share, at = index.best(item, words[start:stop], last - start + 1, shared, answer)
                     if share >= shared:
-                        out.append((ids[done + row], index.ids[item], share, start - int(rows[row])))
+                        out.append((ids[done + row], index.ids[item], share, start + at - int(rows[row])))
                 done += len(part)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[i] for x in out], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.int64()))],

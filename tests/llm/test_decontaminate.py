@@ -52,3 +52,18 @@ def test_edited_items(spark):
     assert len(got & want) >= 38 and not got - want
     nothing = frame([], "item_id")
     assert find_leaks(frame(docs, "doc_id"), nothing).collect() == find_leaks(frame(docs, "doc_id").limit(0), frame(items, "item_id")).collect() == []
+
+
+def test_short_items_among_rare_words(spark):
+    rng = random.Random(3)
+    common_words = [f"word{i}" for i in range(60)]
+    items = [rng.sample(common_words, 11) + [f"answer{i}x{j}" for j in range(4)] for i in range(30)]
+    usual = [(i, " ".join(rng.choices(common_words, k=200) + [w for x in items for w in x[11:]])) for i in range(100, 120)]
+    number = lambda n: [str(rng.randrange(10**12)) for _ in range(n)]
+    docs = [(i, " ".join(number(50 + i) + item + number(50))) for i, item in enumerate(items)]
+    found = find_leaks(
+        spark.createDataFrame(docs + usual, "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string"),
+    )
+    got = {(r["doc_id"], r["item_id"], r["shared"], r["at"]) for r in found.collect() if r["doc_id"] < 100}
+    assert got == {(i, i, 1.0, 50 + i) for i in range(30)}
