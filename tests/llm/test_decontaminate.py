@@ -3,6 +3,9 @@
 import random
 import re
 
+import pytest
+
+from paylake.llm import decontaminate
 from paylake.llm.decontaminate import common, find_leaks
 
 
@@ -67,3 +70,14 @@ def test_short_items_among_rare_words(spark):
     )
     got = {(r["doc_id"], r["item_id"], r["shared"], r["at"]) for r in found.collect() if r["doc_id"] < 100}
     assert got == {(i, i, 1.0, 50 + i) for i in range(30)}
+
+
+@pytest.mark.parametrize("size", [decontaminate.INDEX_BYTES, 200_000])
+def test_whole_copies_of_thousands_of_items(spark, monkeypatch, size):
+    monkeypatch.setattr(decontaminate, "INDEX_BYTES", size)
+    rng = random.Random(4)
+    items = [(i, " ".join(f"w{rng.randrange(50_000)}" for _ in range(20))) for i in range(4000)]
+    docs = [(i, " ".join(text for _, text in items[i : i + 4])) for i in range(0, 4000, 4)]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r["doc_id"], r["item_id"], r["shared"], r["at"]) for r in found.collect()}
+    assert got == {(i - i % 4, i, 1.0, i % 4 * 20) for i in range(4000)}
