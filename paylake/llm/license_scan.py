@@ -4,7 +4,8 @@ Templates and texts become lower-case words and shingles of five words. For ever
 windows of that many shingles slide over the text. A window retrieves templates that share one of its
 MinHash bands. The number of bands follows from the least similarity that a true match can have, so
 that one is missed with a probability of 0.001 at most. A match then needs ``contained`` of the
-template's shingles in the window and its surroundings, counted exactly.
+template's shingles in the window and its surroundings, counted exactly. Licenses share much of their
+wording, so a match yields to a fuller one of another license at the same place.
 
 Before that, texts without any key word pass by. Key words are chosen such that a template cannot be
 contained without one of them, so this loses nothing.
@@ -21,6 +22,39 @@ from paylake.llm.columns import let
 WORDS = r"[\p{L}\p{N}]+"
 SHINGLE = 5
 
+_FREE = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, "
+_GNU = [
+    (f"{short}-{version}.0" if "." not in version else f"{short}-{version}", name, version)
+    for short, name, versions in (
+        ("GPL", "General Public License", "1 2 3"), ("LGPL", "Library General Public License", "2"),
+        ("LGPL", "Lesser General Public License", "2.1 3"), ("AGPL", "Affero General Public License", "3"),
+    )
+    for version in versions.split()
+]
+_CC = [
+    (f"CC-{kind}-{version}", f"CC {kind} {version}", f"Creative Commons {name} {version} {area}")
+    for version, area in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International"))
+    for kind, name in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-ND", "Attribution-NoDerivatives" if version == "4.0" else "Attribution-NoDerivs"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives" if version == "4.0" else "Attribution-NonCommercial-NoDerivs"),
+    )
+]
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+)
+_ADVERTISING = "All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software developed by the organization."
+_NAMES = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+
+
+def _clauses(*more: str) -> tuple[str, str]:
+    """The BSD conditions with and without numbers."""
+    first, *rest = _BSD + more
+    return " ".join([first, *rest]), " ".join([first, *(f"{i}. {x}" for i, x in enumerate(rest, 1))])
+
+
 #: Notices as projects print them, by SPDX identifier.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -28,14 +62,27 @@ TEMPLATES = (
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    *((f"{key}-only", f"This work is licensed under the GNU {name}, version {version}.") for key, name, version in _GNU),
+    *((f"{key}-only", _FREE.format(name) + f"version {version} of the License.") for key, name, version in _GNU),
+    *((f"{key}-only", f"under the terms of the GNU {name} version {version} as published by the Free Software Foundation.") for key, name, version in _GNU),
+    *((f"{key}-or-later", _FREE.format(name) + f"either version {version} of the License, or (at your option) any later version.") for key, name, version in _GNU),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License v2.0"),
+    ("BSD-2-Clause", _BSD[0]),
+    *(("BSD-2-Clause", text) for text in _clauses()),
+    *(("BSD-3-Clause", text) for text in _clauses(_NAMES)),
+    *(("BSD-4-Clause", text) for text in _clauses(_ADVERTISING, _NAMES)),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("ISC", "This project is licensed under the ISC License."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("CC0-1.0", "This work is licensed under CC0 1.0 Universal."),
+    *((key, f"This work is licensed under a {name} License.") for key, _, name in _CC),
+    *((key, f"Licensed under {short}.") for key, short, _ in _CC),
 )
 
 
@@ -94,19 +141,43 @@ def find_licenses(
     )
     minima = {r["i"]: r["m"] for r in minima.collect()}
 
+    distinct = [dict.fromkeys(s) for _, s in notices]
+    longs = lambda i: f"array({', '.join(f'{x}L' for x in distinct[i])})"
+
+    def rivals(i: int) -> str:
+        """Notices of other licenses whose text passes as notice ``i``, and how far into them it begins."""
+        out = []
+        for j, (name, s) in enumerate(notices):
+            both = distinct[i].keys() & distinct[j].keys()
+            if name != notices[i][0] and len(both) >= contained * len(distinct[i]):
+                x = min(both, key=s.index)
+                out.append(f"named_struct('s', {longs(j)}, 'size', {len(s)}, 'shift', {s.index(x) - notices[i][1].index(x)})")
+        return f"cast(array({', '.join(out)}) as array<struct<s: array<bigint>, size: int, shift: int>>)"
+
     def matches(s: Column, orders: Column) -> Column:
         found = []
         for size, count in sizes.items():
             own = [i for i, (_, t) in enumerate(notices) if len(t) == size]
             hit = lambda at: F.expr("false") if not own else _any(F.array_min(F.slice(orders[b], at + 1, size)).isin([minima[i][b] for i in own]) for b in range(count))
             starts = F.filter(F.sequence(F.lit(0), F.size(s) - 1, F.lit(stride(size))), hit)
-            margin = size // 4
-            for i in own:
-                wanted = F.array(*[F.lit(x) for x in dict.fromkeys(notices[i][1])])
-                near = lambda at: F.slice(s, F.greatest(at - margin, F.lit(0)) + 1, size + 2 * margin)
-                share = lambda at: F.size(F.array_intersect(wanted, near(at))) / F.size(wanted)
-                found.append(F.transform(starts, lambda at: F.struct(F.lit(notices[i][0]).alias("license"), share(at).alias("contained"), at.alias("at"))))
-        return F.filter(F.concat(*found), lambda x: x["contained"] >= contained)
+            known = F.expr(f"array({', '.join(f"named_struct('license', {notices[i][0]!r}, 's', {longs(i)}, 'rivals', {rivals(i)})" for i in own)})")
+            found.append(F.flatten(F.transform(starts, lambda at: there(s, size, known, at))))
+        return F.concat(*found)
+
+    def near(s: Column, at: Column, size: Column, margin: Column) -> Column:
+        first, stop = F.greatest(at - margin, F.lit(0)), F.greatest(at + size + margin, F.lit(0))
+        return F.slice(s, first + 1, (stop - first).cast("int"))
+
+    def there(s: Column, size: int, known: Column, at: Column) -> Column:
+        """Notices at one place, without those of which a fuller notice of another license has all that was found."""
+        around = near(s, at, F.lit(size), F.lit(size // 4))
+        found = let(around, lambda text: F.transform(known, lambda t: F.struct(t.alias("t"), F.array_intersect(t["s"], text).alias("hits"))))
+        share = lambda x: F.size(x["hits"]) / F.size(x["t"]["s"])
+        text = lambda r: near(s, at - r["shift"], r["size"], F.shiftright(r["size"], 1))
+        fuller = lambda x, r, h: (F.size(h) >= contained * F.size(r["s"])) & (F.size(h) > F.size(x["hits"])) & (F.size(F.array_except(x["hits"], h)) == 0)
+        beaten = lambda x: F.exists(x["t"]["rivals"], lambda r: let(F.array_intersect(r["s"], text(r)), lambda h: fuller(x, r, h)))
+        found = F.filter(F.filter(found, lambda x: share(x) >= contained), lambda x: ~beaten(x))
+        return F.transform(found, lambda x: F.struct(x["t"]["license"].alias("license"), share(x).alias("contained"), at.alias("at")))
 
     keys = key_words(templates, contained)
     worth = docs.where(let(F.lower(F.col(text_col)), lambda t: _any(F.contains(t, F.lit(w)) for w in keys)))

@@ -34,3 +34,20 @@ def test_bands_and_key_words():
     assert bands(1, 0.8) == 1
     assert all(3 < bands(n, 0.8) < 12 for n in (5, 8, 16, 50))
     assert all(any(w in t.lower() for w in key_words(TEMPLATES, 0.8)) for _, t in TEMPLATES)
+
+
+def test_licenses_with_shared_wording_keep_their_names(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = next(t for n, t in TEMPLATES if n == "BSD-3-Clause").replace("the copyright holder", "Example Works")
+    texts = {
+        "GPL-2.0-or-later": gnu.format("General Public License", "2"),
+        "GPL-3.0-or-later": gnu.format("General Public License", "3"),
+        "LGPL-2.1-or-later": gnu.format("Lesser General Public License", "2.1"),
+        "AGPL-3.0-or-later": gnu.format("Affero General Public License", "3"),
+        "BSD-3-Clause": bsd,
+        "CC-BY-SA-3.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+    }
+    docs = [(i, f"Some words before it. {t} And some after it.") for i, t in enumerate(texts.values())]
+    docs.append((9, texts["GPL-2.0-or-later"] + " Other parts: " + texts["GPL-3.0-or-later"]))
+    found = {(r["doc_id"], r["license"]) for r in find_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == set(enumerate(texts)) | {(9, "GPL-2.0-or-later"), (9, "GPL-3.0-or-later")}
