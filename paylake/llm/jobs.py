@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paylake.llm import html_extract
 from paylake.llm.decontaminate import find_leaks
+from paylake.llm.filter_audit import audit_corpus_filters
 from paylake.llm.html_extract import extract_main_text
 from paylake.llm.language_id import identify_languages, train
 from paylake.llm.license_scan import find_licenses
@@ -100,3 +101,8 @@ def html_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, word for word or paraphrased."""
     return find_leaks(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters remove from each language's documents, in every order of the filters."""
+    return audit_corpus_filters(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
