@@ -10,6 +10,7 @@ from paylake.llm.decontaminate import find_leaks
 from paylake.llm.filter_audit import audit_corpus_filters
 from paylake.llm.html_extract import extract_main_text
 from paylake.llm.language_id import identify_languages, train
+from paylake.llm.lexical_search import rank_documents
 from paylake.llm.license_scan import find_licenses
 from paylake.llm.mixture import mix_sources
 from paylake.llm.simhash_dedup import near_duplicates
@@ -106,3 +107,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five common filters remove from each language's documents, in every order of the filters."""
     return audit_corpus_filters(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by weighted terms."""
+    return rank_documents(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"), best=20)
