@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.llm import html_extract
+from paylake.llm import html_extract, line_quality
 from paylake.llm.decontaminate import find_leaks
 from paylake.llm.filter_audit import audit_corpus_filters
 from paylake.llm.html_extract import extract_main_text
@@ -112,3 +112,12 @@ def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best, by weighted terms."""
     return rank_documents(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"), best=20)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document; a quarter of the documents is held out from training."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = load(spark, data_dir, "labels").select("doc_id", "quality").where(~held_out).distinct()
+    found = line_quality.score_quality(docs, line_quality.train(docs.join(labels, "doc_id")), carry=("doc_id",))
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

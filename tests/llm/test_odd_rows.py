@@ -12,6 +12,7 @@ from paylake.llm import jobs
 CLASHING = (
     "_", "id", "fp", "size", "taken", "target", "source_size", "rest", "block", "n_words", "n_removed", "kept", "lang_pred", "score", "spans",
     "share", "whole", "document", "component_id", "most", "at", "item", "next", "range", "picks", "edited", "host", "path", "rule", "verdict", "bad",
+    "label", "lines", "digest", "part", "query", "rank", "n", "terms", "times",
 )
 KEYS = {"documents": "doc_id", "pages": "page_id", "benchmark": "item_id", "labels": "doc_id"}
 
@@ -28,6 +29,7 @@ def folder(spark, odd, tmp_path_factory):
 
 @pytest.mark.parametrize("job", [
     jobs.substring_dedup, jobs.language_id, jobs.source_mixture, jobs.token_counts, jobs.fingerprints, jobs.simhash_dedup, jobs.url_filter, jobs.html_text,
+    jobs.quality_scores,
 ])
 def test_each_row_keeps_a_row(spark, folder, job):
     table = "pages" if job in (jobs.url_filter, jobs.html_text) else "documents"
@@ -35,6 +37,15 @@ def test_each_row_keeps_a_row(spark, folder, job):
     assert Counter(r[0] for r in job(spark, folder).collect()) == Counter(r[0] for r in ids)
 
 
+@pytest.mark.parametrize("job", [jobs.filter_audit, jobs.ranked_search])
+def test_reports_ignore_other_columns(spark, folder, job):
+    plain = folder + "/plain"
+    for table, columns in {"documents": ["doc_id", "text", "lang"], "labels": ["doc_id", "quality", "toxic"], "benchmark": ["item_id", "text"]}.items():
+        spark.read.parquet(f"{folder}/{table}.parquet").select(columns).write.mode("ignore").parquet(f"{plain}/{table}.parquet")
+    rows = Counter(job(spark, folder).collect())
+    assert rows and rows == Counter(job(spark, plain).collect())
+
+
 @pytest.mark.parametrize("job", [jobs.license_scan, jobs.benchmark_leaks])
 def test_searches_name_each_match_once(spark, folder, job):
     found = [tuple(r)[:2] for r in job(spark, folder).collect()]
