@@ -25,7 +25,7 @@ from paylake.operators import (
     summaries,
     synthetic,
 )
-from paylake.plans import end_to_end, etl, generate, incremental, publish
+from paylake.plans import end_to_end, etl, generate, incremental, publish, running
 from paylake.rules import DEFAULT_RULES
 from paylake.schema import PROCESSED_SCHEMA
 from paylake.sources import csv as csv_io
@@ -33,6 +33,9 @@ from paylake.sources import parquet as pq
 from paylake.sources.storage import materialize, new_folder
 from paylake.sources.tables import DISPUTE_CASES, FX_RATES, PAYMENT_CSV_LINES, PAYMENT_REVERSALS, load, raw_payments
 
+#: Records in a bucket of a stored keyed table: about what one task rewrites in a few seconds.
+ROWS_PER_BUCKET = 1_000_000
+
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.business(raw_payments(spark, data_dir))
@@ -514,6 +517,7 @@ def etl_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_folder(spark, "processed")
     result = etl.run_etl(spark, raw_payments(spark, data_dir), out)
     print(f"etl_stage: audit {result.audit}; funnel {result.funnel}; verified {result.verification.rows} rows")
+    print(f"etl_stage: schema {result.verification.schema.simpleString()}", *result.verification.sample, sep="\n")
     return spark.read.parquet(result.processed_path)
 
 
@@ -548,13 +552,23 @@ def incremental_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_record_per_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest delivered record per transaction id, merged in two arrival halves."""
+    """Latest delivered record per transaction id, from a stored table that two halves of the arrivals are merged into."""
     raw = raw_payments(spark, data_dir)
-    cut = raw.agg(F.percentile_approx("ingested_at", 0.5).alias("c")).first()["c"]
-    if cut is None:
-        return latest.latest_records(raw)
-    first = latest.latest_records(raw.where(F.col("ingested_at") < F.lit(cut)))
-    return latest.merge_latest(first, raw.where(F.col("ingested_at") >= F.lit(cut)))
+    rows, cut = raw.agg(F.count(F.lit(1)), F.percentile_approx("ingested_at", 0.5)).first()
+    table = latest.latest_table(spark, new_folder(spark, "latest_records"), buckets=max(8, rows // ROWS_PER_BUCKET))
+    if rows:
+        latest.merge_files(table, raw.where(F.col("ingested_at") < F.lit(cut)), 0)
+        latest.merge_files(table, raw.where(F.col("ingested_at") >= F.lit(cut)), 1)
+    return table.read()
+
+
+def incremental_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of the six summaries, kept current while the raw files arrive in about four batches."""
+    raw = raw_payments(spark, data_dir)
+    files = raw.select("source_file").distinct().count()
+    store = new_folder(spark, "running_summaries")
+    running.take_deliveries(spark, raw, store, max(1, -(-files // 4)))
+    return running.current_summaries(spark, store)
 
 
 # --- models ---------------------------------------------------------------------

@@ -2,14 +2,14 @@
 
 ``max_by`` over the arrival time is a mergeable aggregate, so the latest record
 per id is found with map-side combining (a hot id costs one partial row per
-task), and merging a new set of files into an existing keyed table is the same
-aggregate over their union.
+task). A stored table keeps the view current: new files are merged into it by id.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.schema import DELIVERED_SCHEMA
+from paylake.sources.keyed import KeyedTable
 
 _COLUMNS = DELIVERED_SCHEMA.fieldNames()
 
@@ -21,6 +21,11 @@ def latest_records(delivered: DataFrame) -> DataFrame:
     return rows.groupBy("transaction_id").agg(latest.alias("_r")).select("_r.*")
 
 
-def merge_latest(table: DataFrame, new_files: DataFrame) -> DataFrame:
-    """Merge newly delivered rows into a keyed table, replacing older records of the same id."""
-    return latest_records(table.select(*_COLUMNS).unionByName(new_files.select(*_COLUMNS)))
+def latest_table(spark: SparkSession, root: str, buckets: int = 16) -> KeyedTable:
+    """The stored view in folder ``root``; merge delivered rows that have a transaction id into it."""
+    return KeyedTable(spark, root, DELIVERED_SCHEMA, ("transaction_id",), order=("ingested_at",), buckets=buckets)
+
+
+def merge_files(table: KeyedTable, delivered: DataFrame, number: int) -> list[int]:
+    """Merge delivery ``number`` into the stored view, replacing older records of the same id."""
+    return table.merge(delivered.where(F.col("transaction_id").isNotNull()), number)

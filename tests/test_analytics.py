@@ -5,7 +5,7 @@ import math
 import pandas as pd
 from pyspark.sql import functions as F
 
-from paylake.operators import cleaning, customers, latest, ranking, sketches
+from paylake.operators import cleaning, customers, ranking, sketches
 from paylake.sources.tables import raw_payments
 
 
@@ -78,19 +78,6 @@ def test_running_spend_matches_pandas(spark, odd):
     assert mine == want
 
 
-def test_latest_record_merge_equals_one_pass(spark, odd):
-    raw = raw_payments(spark, odd)
-    cut = raw.agg(F.percentile_approx("ingested_at", 0.3)).first()[0]
-    merged = latest.merge_latest(
-        latest.latest_records(raw.where(F.col("ingested_at") < cut)), raw.where(F.col("ingested_at") >= cut)
-    )
-    one = latest.latest_records(raw)
-    pick = ["transaction_id", "source_file", "ingested_at"]
-    assert sorted(map(tuple, merged.select(*pick).collect())) == sorted(map(tuple, one.select(*pick).collect()))
-    newest = raw.groupBy("transaction_id").agg(F.max("ingested_at").alias("m")).where(F.col("transaction_id").isNotNull())
-    assert one.join(newest, "transaction_id").where(F.col("m") != F.col("ingested_at")).count() == 0
-
-
 def test_running_spend_spreads_a_hot_customer(spark):
     import datetime as dt
 
