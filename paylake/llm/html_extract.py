@@ -8,6 +8,7 @@ blocks are article text.
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import escape
 from html.parser import HTMLParser
@@ -17,79 +18,119 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SKIPPED = {"script", "style", "noscript", "template", "svg", "head", "iframe", "object", "select", "textarea", "math", "canvas"}
+#: Elements whose content is not text of the page. They don't end the block that they stand in.
+SKIPPED = {"script", "style", "noscript", "template", "svg", "head", "title", "iframe", "object", "select", "textarea", "canvas", "annotation", "annotation-xml"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-INLINE = {
-    "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
-    "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
-}
+#: What can stand in a page's head; any other tag ends it, as authors may leave out ``</head>`` and ``<body>``.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 #: Tags that a new block of the same kind closes, as HTML lets authors leave the end tag out.
 CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDS_PARAGRAPH = {
     "address", "article", "aside", "blockquote", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6",
     "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul",
 }
+#: Elements that begin and end a block of text. All others run on within a line.
+BLOCK = ENDS_PARAGRAPH | set(CLOSING) | {
+    "body", "button", "caption", "center", "details", "dialog", "dir", "figcaption", "hgroup", "html", "input", "legend", "menu", "option",
+    "search", "summary", "tbody", "tfoot", "thead", "video", "audio",
+}
+#: Ancestor names kept for a block; a page nested deeper than any real one has no more.
+MOST_NAMES = 200
 
 
 class Blocks(HTMLParser):
-    """Leaf blocks of a page: ``text``, ancestor ``names``, characters inside links, and a training label."""
+    """Leaf blocks of a page: ``text``, ancestor ``names``, characters inside links, and a training label.
+
+    Each element keeps the names of all elements around it, shared with its parent where it adds none, so
+    that time grows with the page's length however deeply its elements nest.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.open: list[tuple[str, frozenset[str]]] = []
+        self.blocks: list[int] = []
+        self.count: Counter[str] = Counter()
         self.found: list[tuple[str, frozenset[str], int, bool]] = []
+        self.made: dict[tuple[frozenset[str], str], frozenset[str]] = {}
         self.text: list[str] = []
         self.linked, self.skipped = 0, 0
-        self.feed(html)
+        self.feed(closable(html))
         self.close()
         self.flush()
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            names = frozenset(n for _, own in self.open for n in own)
-            self.found.append((text, names - {"gold", "dross"}, self.linked, "gold" in names and "dross" not in names))
+            names = self.open[-1][1] if self.open else frozenset()
+            own = f"in <{self.open[self.blocks[-1]][0]}>" if self.blocks else "in nothing"
+            if (names, own) not in self.made:
+                self.made[names, own] = (names | {own}) - {"gold", "dross"}
+            self.found.append((text, self.made[names, own], self.linked, "gold" in names and "dross" not in names))
         self.text, self.linked = [], 0
 
     def leave(self, at: int) -> None:
-        self.skipped -= sum(tag in SKIPPED for tag, _ in self.open[at:])
+        for tag, _ in self.open[at:]:
+            self.count[tag] -= 1
+            self.skipped -= tag in SKIPPED
         del self.open[at:]
+        while self.blocks and self.blocks[-1] >= at:
+            self.blocks.pop()
+
+    def leave_head(self) -> None:
+        if self.count["head"]:
+            self.leave(next(i for i, (tag, _) in enumerate(self.open) if tag == "head"))
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.text.append(" ")
-        if tag not in INLINE and tag != "br":
+        if tag in BLOCK:
             self.flush()
-        if tag == "body" and self.skipped:
-            self.leave(next(i for i, (t, _) in enumerate(self.open) if t in SKIPPED))
+        if tag not in IN_HEAD:
+            self.leave_head()
         if tag in VOID:
             return
-        closes = CLOSING.get(tag, set()) | ({"p"} if tag in ENDS_PARAGRAPH else set())
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in closes:
-                self.leave(i)
-                break
-            if self.open[i][0] not in INLINE:
-                break
-        words = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        self.open.append((tag, (f"<{tag}>", *re.findall(r"[a-z]+", words))))
+        above = self.open[self.blocks[-1]][0] if self.blocks else ""
+        if above in CLOSING.get(tag, ()) or (above == "p" and tag in ENDS_PARAGRAPH):
+            self.leave(self.blocks[-1])
+        words = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower() if attrs else ""
+        names = self.open[-1][1] if self.open else frozenset()
+        key = (names, f"<{tag}>{words}")
+        if key not in self.made:
+            new = {f"<{tag}>", *re.findall(r"[a-z]+", words)} - names
+            self.made[key] = names | new if new and len(names) < MOST_NAMES else names
+        names = self.made[key]
+        if tag in BLOCK:
+            self.blocks.append(len(self.open))
+        self.open.append((tag, names))
+        self.count[tag] += 1
         self.skipped += tag in SKIPPED
 
     def handle_endtag(self, tag):
-        if tag not in INLINE and tag != "br":
+        if tag in BLOCK:
             self.flush()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self.leave(i)
-                break
+        if self.count[tag]:
+            self.leave(next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag))
 
     def handle_data(self, data):
+        if self.skipped and self.open[-1][0] == "head" and data.strip():
+            self.leave_head()
         if not self.skipped:
             self.text.append(data)
-            if any(tag == "a" for tag, _ in self.open):
+            if self.count["a"]:
                 self.linked += len(data.strip())
 
 
+def closable(html: str) -> str:
+    """The page without comments that never end, and with ``<`` as text where no tag can end any more.
+
+    The parser would look for their end again and again, up to the end of the page.
+    """
+    end = html.rfind("-->") + 1
+    html = html[:end] + html[end:].replace("<!--", " ")
+    end = html.rfind(">") + 1
+    return html[:end] + html[end:].replace("<", "&lt;")
+
+
 def features(block: tuple, place: int, count: int) -> list[str]:
     """Names of what is true of a block."""
     text, names, linked, _ = block
@@ -100,6 +141,10 @@ def features(block: tuple, place: int, count: int) -> list[str]:
     ]
 
 
+#: Names on fewer training pages than this say nothing about other pages.
+RARE = 4
+
+
 class Crf:
     """Linear-chain conditional random field with two labels: 0 for surroundings, 1 for article text."""
 
@@ -110,14 +155,15 @@ class Crf:
     def fit(cls, pages: list[list[tuple]], rounds: int = 120, rate: float = 0.15, decay: float = 0.01) -> "Crf":
         """Maximum likelihood with a quadratic penalty, by full gradients from the forward-backward sums."""
         rows = [[features(b, i, len(p)) for i, b in enumerate(p)] for p in pages]
-        names = {n: i for i, n in enumerate(sorted({n for p in rows for b in p for n in b}))}
+        pages_with = Counter(n for p in rows for n in {n for b in p for n in b})
+        names = {n: i for i, n in enumerate(sorted(n for n, k in pages_with.items() if k >= RARE))}
         longest = max(map(len, pages))
         x, real = np.zeros((len(pages), longest, len(names)), np.float32), np.zeros((len(pages), longest), bool)
         y = np.zeros((len(pages), longest), np.int64)
         for i, page in enumerate(rows):
             real[i, : len(page)] = True
             for j, block in enumerate(page):
-                x[i, j, [names[n] for n in block]] = 1
+                x[i, j, [names[n] for n in block if n in names]] = 1
                 y[i, j] = pages[i][j][3]
         gold, both = np.eye(2)[y] * real[..., None], real[:, 1:] & real[:, :-1]
         seen = np.array([[(both & (y[:, :-1] == a) & (y[:, 1:] == b)).sum() for b in (0, 1)] for a in (0, 1)])
@@ -168,8 +214,22 @@ AROUND = (
 HOLDING = "article body content entry main page post story text".split()
 
 
+SEMANTIC = "article aside footer form header main nav section".split()
+
+
+def anonymous(html: str, rng: random.Random) -> str:
+    """The page with ``div`` for its semantic tags and a random name for each class and id name, but for training labels."""
+    html = re.sub(rf"<(/?)(?:{'|'.join(SEMANTIC)})\b", r"<\1div", html)
+    named: dict[str, str] = {"gold": "gold", "dross": "dross"}
+    new = lambda word: named.setdefault(word, "".join(rng.choices("bcdfghjklmnpqrstvwxyz", k=6)))
+    return re.sub(r"""\b(class|id)=(["'])(.*?)\2""", lambda m: f'{m[1]}="{" ".join(map(new, m[3].split()))}"', html)
+
+
 def labelled_pages(texts: list[str], count: int, seed: int = 1) -> Iterator[str]:
-    """Training pages: given sentences laid out as sites do, article text inside ``gold`` and outside ``dross``."""
+    """Training pages: given sentences laid out as sites do, article text inside ``gold`` and outside ``dross``.
+
+    Half of them are anonymous, so that the model also learns to tell an article by its text and links.
+    """
     rng = random.Random(seed)
     said = lambda low, high: escape(" ".join(rng.choice(texts) for _ in range(rng.randint(low, high))))
     short = lambda: escape(" ".join(rng.choice(texts).split()[: rng.randint(1, 5)]))
@@ -199,7 +259,8 @@ def labelled_pages(texts: list[str], count: int, seed: int = 1) -> Iterator[str]
         name = rng.choice(HOLDING) if tag == "div" or rng.random() < 0.4 else ""
         before = [around(("nav", "header", "div", "aside", "form", "section")) for _ in range(rng.randint(0, 3))]
         after = [around(("footer", "div", "aside", "section", "form", "nav")) for _ in range(rng.randint(0, 4))]
-        yield f'<html><head><title>{short()}</title></head><body>{"".join(before)}<{tag} class="gold {name}">{"".join(blocks)}</{tag}>{"".join(after)}</body></html>'
+        page = f'<html><head><title>{short()}</title></head><body>{"".join(before)}<{tag} class="gold {name}">{"".join(blocks)}</{tag}>{"".join(after)}</body></html>'
+        yield anonymous(page, rng) if rng.random() < 0.5 else page
 
 
 def train(pages: DataFrame, sample: int = 200, layouts: int = 400, longest: int = 100_000, html_col: str = "html") -> Crf:
