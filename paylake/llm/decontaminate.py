@@ -3,7 +3,8 @@
 A document holds an item if a stretch of its words repeats most of the item in order (longest common
 subsequence) and has the item's answer, its rarest words. Rare words are also how items are looked up:
 only where enough of an item's answer stands close together are the words compared. That loses
-nothing, whatever stands around an item and however many items there are.
+nothing, whatever stands around an item and however many items there are. An item of few words says too
+little for that; it is found where all its words follow each other.
 """
 
 import math
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylake.llm.words import chunks, word_hashes
+from paylake.llm.words import chunks, windows, word_hashes
 
 #: Slots that count the corpus's words; words that share a slot share a weight.
 SLOTS = 1 << 16
@@ -25,12 +26,17 @@ SLOTS = 1 << 16
 SLACK, STEP = 24, 8
 #: Benchmark text that is sent to the executors at once; a larger benchmark takes several passes.
 INDEX_BYTES = 8_000_000
+#: Items of fewer words are only found word for word.
 SHORTEST = 8
+#: Scripts that set no blanks between words; each of their characters counts as a word.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 
 def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of lower-cased words of letters and digits, and each row's first word."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\p{L}\p{N}]+", " ")
+    plain = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\p{L}\p{N}\p{M}]+", " ")
+    if pc.any(pc.match_substring_regex(plain, UNSPACED)).as_py():
+        plain = pc.replace_substring_regex(plain, f"({UNSPACED})", r" \1 ")
     return word_hashes(plain)
 
 
@@ -64,7 +70,10 @@ def _rarest(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Index:
-    """Benchmark items by the words of their answers: ``owners[first[i]:first[i + 1]]`` have ``keys[i]``."""
+    """Benchmark items by the words of their answers: ``owners[first[i]:first[i + 1]]`` have ``keys[i]``.
+
+    ``short`` has, for each length of the short items, the hashes of their whole word sequences and their ids.
+    """
 
     ids: list[int]
     words: list[np.ndarray]
@@ -72,23 +81,45 @@ class Index:
     keys: np.ndarray
     first: np.ndarray
     owners: np.ndarray
+    short: dict[int, tuple[np.ndarray, list[int]]]
 
     @classmethod
     def build(cls, items: DataFrame, counts: np.ndarray) -> "Index | None":
         rows = [r for r in items.collect() if r["text"]]
         words, starts = words_of(pa.array([r["text"] for r in rows], pa.string()))
-        own = [(r["id"], words[a:b]) for r, a, b in zip(rows, starts, starts[1:]) if b - a >= SHORTEST]
-        if not own:
+        every_item = [(r["id"], words[a:b]) for r, a, b in zip(rows, starts, starts[1:]) if b > a]
+        own, short = [x for x in every_item if len(x[1]) >= SHORTEST], {}
+        for size in {len(w) for _, w in every_item if len(w) < SHORTEST}:
+            few = [x for x in every_item if len(x[1]) == size]
+            hashes = windows(np.concatenate([w for _, w in few]), np.arange(len(few) + 1) * size, size)[1]
+            order = np.argsort(hashes, kind="stable")
+            short[size] = hashes[order], [few[i][0] for i in order.tolist()]
+        if not every_item:
             return None
         answers = [_rarest(w, counts) for _, w in own]
-        every = np.concatenate(answers)
+        every = np.concatenate([np.zeros(0, np.uint64), *answers])
         order = np.argsort(every, kind="stable")
         keys, first = np.unique(every[order], return_index=True)
         owners = np.repeat(np.arange(len(own)), [len(a) for a in answers])[order]
-        return cls([i for i, _ in own], [w for _, w in own], answers, keys, np.append(first, len(every)), owners)
+        return cls([i for i, _ in own], [w for _, w in own], answers, keys, np.append(first, len(every)), owners, short)
+
+    def whole(self, words: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Row, item id and word at which a short item first stands in a row word for word."""
+        for size, (hashes, ids) in self.short.items():
+            at, keys = windows(words, rows, size)
+            near = np.minimum(np.searchsorted(hashes, keys), len(hashes) - 1)
+            hit = hashes[near] == keys
+            at, keys = at[hit], keys[hit]
+            row = np.searchsorted(rows, at, side="right") - 1
+            _, first = np.unique(np.stack([row.astype(np.uint64), keys]), axis=1, return_index=True)
+            for i in first.tolist():
+                for item in range(np.searchsorted(hashes, keys[i]), np.searchsorted(hashes, keys[i], side="right")):
+                    yield int(row[i]), ids[item], int(at[i] - rows[row[i]])
 
     def search(self, words: np.ndarray, rows: np.ndarray, answer: float) -> Iterator[tuple[int, int, int, int]]:
         """Row, item, and first and last word at which a stretch with enough of the item's answer can begin."""
+        if not self.ids:
+            return
         at = np.minimum(np.searchsorted(self.keys, words), len(self.keys) - 1)
         place = np.flatnonzero(self.keys[at] == words)
         begin, end = self.first[at[place]], self.first[at[place] + 1]
@@ -152,8 +183,9 @@ def find_leaks(
     """One row per document and benchmark item found in it: ids, ``shared`` and ``at``, the word at which it begins.
 
     ``shared`` is the part of the item's words that the document repeats in order; ``answer``, above 0, is
-    the part of its rarest words that must be there. Items of fewer than
-    eight words are too short to tell from chance and are not searched. Null and empty texts give no
+    the part of its rarest words that must be there. Items of fewer than eight words must be there word
+    for word, so an item of one word is in every document with that word. In scripts without blanks, such as Chinese,
+    Japanese and Thai, each character counts as a word. Null and empty texts give no
     row, nor does an empty table on either side. Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -177,6 +209,7 @@ def _searcher(index: Index, shared: float, answer: float):
             ids, out, done = batch["id"].to_pylist(), [], 0
             for part in chunks(batch["text"]):
                 words, rows = words_of(part)
+                out += [(ids[done + row], item, 1.0, at) for row, item, at in index.whole(words, rows)]
                 for row, item, start, last in index.search(words, rows, answer):
                     stop = min(rows[row + 1], last + 2 * len(index.words[item]) + SLACK + STEP)
                     share, at = index.best(item, words[start:stop], last - start + 1, shared, answer)

@@ -3,7 +3,8 @@
 Words are runs of letters. A word's script leaves only the languages that were seen in that script.
 Character 3- and 4-grams score the word in each of them, and a Viterbi search with a penalty for
 every change of language labels the words of the whole text. The document's language is the one that
-covers most letters.
+covers most letters. A span whose letters follow each other far more oddly than those of the training
+texts is in none of the learned languages.
 """
 
 from collections.abc import Iterator
@@ -25,6 +26,8 @@ SCRIPTS = {
 SLOTS = 1 << 16
 #: Loss in log-likelihood for a change of language between two words.
 SWITCH = 10.0
+#: A span is odd if a letter's mean log-likelihood lies this far below that of the language's training texts.
+ODD = 12.0
 #: Characters scored at a time, unless one document is longer.
 CHUNK = 3_000_000
 
@@ -51,11 +54,12 @@ def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 
 @dataclass(frozen=True)
 class Model:
-    """Per language: log-probabilities of n-gram slots (two orders) and the scripts it is written in."""
+    """Per language: log-probabilities of n-gram slots (two orders), its scripts, and a letter's mean log-likelihood."""
 
     languages: tuple[str, ...]
     grams: np.ndarray
     scripts: np.ndarray
+    usual: np.ndarray
 
     @classmethod
     def fit(cls, texts: list[str], labels: list[str]) -> "Model":
@@ -69,16 +73,21 @@ class Model:
                 counts[order, :, of] += np.bincount(slots[:, order], minlength=SLOTS)
             scripts[:, of] += np.bincount(_script(points), minlength=len(SCRIPTS))
         used = scripts > 0.02 * np.maximum(scripts.sum(0), 1)
-        return cls(languages, np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32), used)
+        shares = counts / counts.sum(1, keepdims=True)
+        grams = np.log(shares).astype(np.float32)
+        return cls(languages, grams, used, (shares * grams).sum((0, 1)))
 
-    def label(self, texts: list[str]) -> list[list[tuple[str, int, int, int]]]:
-        """Spans (language, first character, first word, letters) of each text; offsets hold for lower-cased text."""
+    def label(self, texts: list[str]) -> list[list[tuple[str, int, int, int, bool]]]:
+        """Spans (language, first character, first word, letters, whether it reads like that language) of each text.
+
+        Offsets hold for lower-cased text.
+        """
         slots, first, points, begins, rows = _words(texts)
         if not len(first) or not self.languages:
             return [[] for _ in texts]
-        scores = np.add.reduceat(self.grams[0][slots[:, 0]] + self.grams[1][slots[:, 1]], first)
+        plain = scores = np.add.reduceat(self.grams[0][slots[:, 0]] + self.grams[1][slots[:, 1]], first)
         fits = self.scripts[_script(points)]
-        scores[~fits & fits.any(1, keepdims=True)] -= 1e4
+        scores = np.where(~fits & fits.any(1, keepdims=True), scores - 1e4, scores)
         states = viterbi(scores, rows, SWITCH)
         letters = np.concatenate([[0], np.cumsum(np.diff(first, append=len(slots)))])
         change = np.diff(states, prepend=-1) != 0
@@ -86,10 +95,13 @@ class Model:
         spans = np.flatnonzero(change)
         ends = np.append(spans[1:], len(states))
         of = np.searchsorted(rows, spans, side="right") - 1
-        out: list[list[tuple[str, int, int, int]]] = [[] for _ in texts]
+        size = letters[ends] - letters[spans]
+        likely = np.add.reduceat(plain[np.arange(len(states)), states].astype(np.float64), spans) / size
+        reads = likely > self.usual[states[spans]] - ODD
+        out: list[list[tuple[str, int, int, int, bool]]] = [[] for _ in texts]
         offsets = np.cumsum([0] + [len(t.lower()) + 1 for t in texts])
-        for i, a, b in zip(of.tolist(), spans.tolist(), ends.tolist()):
-            out[i].append((self.languages[states[a]], int(begins[a] - offsets[i]), a - int(rows[i]), int(letters[b] - letters[a])))
+        for i, a, n, fit in zip(of.tolist(), spans.tolist(), size.tolist(), reads.tolist()):
+            out[i].append((self.languages[states[a]], int(begins[a] - offsets[i]), a - int(rows[i]), n, fit))
         return out
 
 
@@ -143,21 +155,23 @@ def train(labelled: DataFrame, sample: int = 500, longest: int = 20_000, text_co
 def identify_languages(
     docs: DataFrame, model: Model, carry: tuple[str, ...] = (), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per document: its id, ``lang_pred``, ``score``, ``spans`` and the ``carry`` columns.
+    """One row per document: its id, ``lang_pred``, ``score``, ``known``, ``spans`` and the ``carry`` columns.
 
-    ``score`` is the part of all letters that lies in spans of the predicted language. Each span has
+    ``score`` is the part of all letters that lies in spans of the predicted language, ``known`` the part
+    in spans that read like their language; random letters and other languages do not. Each span has
     its language, first character and number of letters. A text that is null or has no letters is
-    ``und`` with score 0 and no spans. An empty table gives an empty result.
+    ``und`` with scores 0 and no spans. An empty table gives an empty result.
     """
 
     def judge(texts: list[str]) -> Iterator[tuple]:
         for spans in model.label(texts):
             letters: dict[str, int] = {}
-            for lang, _, _, n in spans:
+            for lang, _, _, n, _ in spans:
                 letters[lang] = letters.get(lang, 0) + n
             lang = max(sorted(letters), key=letters.get) if letters else UNKNOWN
             found = [{"lang": s[0], "start": s[1], "letters": s[3]} for s in spans]
-            yield lang, letters.get(lang, 0) / max(1, sum(letters.values())), found
+            every = max(1, sum(letters.values()))
+            yield lang, letters.get(lang, 0) / every, sum(s[3] for s in spans if s[4]) / every, found
 
     kind = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int64()), ("letters", pa.int64())]))
 
@@ -171,10 +185,10 @@ def identify_languages(
                     found += judge(held)
                     held, size = [], 0
             found += judge(held) if held else []
-            columns = [pa.array([x[i] for x in found], t) for i, t in enumerate((pa.string(), pa.float64(), kind))]
-            yield pa.RecordBatch.from_arrays([batch["id"], *columns, batch["rest"]], names=["id", "lang_pred", "score", "spans", "rest"])
+            columns = [pa.array([x[i] for x in found], t) for i, t in enumerate((pa.string(), pa.float64(), pa.float64(), kind))]
+            yield pa.RecordBatch.from_arrays([batch["id"], *columns, batch["rest"]], names=["id", "lang_pred", "score", "known", "spans", "rest"])
 
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.struct(F.lit(0).alias("_"), *carry).alias("rest"))
     rest = docs.schema["rest"].dataType.simpleString()
-    schema = f"id long, lang_pred string, score double, spans array<struct<lang:string,start:long,letters:long>>, rest {rest}"
-    return docs.mapInArrow(run, schema).select(F.col("id").alias(id_col), "lang_pred", "score", "spans", *[F.col(f"rest.{c}").alias(c) for c in carry])
+    schema = f"id long, lang_pred string, score double, known double, spans array<struct<lang:string,start:long,letters:long>>, rest {rest}"
+    return docs.mapInArrow(run, schema).select(F.col("id").alias(id_col), "lang_pred", "score", "known", "spans", *[F.col(f"rest.{c}").alias(c) for c in carry])

@@ -75,6 +75,19 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float,
     return weighted.select("source", "source_size", target.alias("target"))
 
 
+def numbered(rows: DataFrame, block: int) -> DataFrame:
+    """``rows`` with ``copy``, which numbers equal rows from 0.
+
+    Equal rows are counted and dealt out again in blocks, so that no task holds all rows of one id.
+    """
+    columns = rows.columns
+    counted = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+    single = counted.where("n = 1").select(*columns, F.lit(0).cast("long").alias("copy"))
+    many = counted.where("n > 1").withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(block).cast("long"))))
+    dealt = many.repartition(*columns, "first")
+    return single.union(dealt.select(*columns, F.explode(F.sequence("first", F.least("n", F.col("first") + block) - 1)).alias("copy")))
+
+
 def mix_sources(
     docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2, seed: int = 7,
     group: int = GROUP, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -82,25 +95,28 @@ def mix_sources(
     """One row per document: its id, ``size`` in words, ``source_size``, the source's ``target``, and ``taken``.
 
     ``taken`` counts the words that the mix takes from the document, repeats included. It is a
-    multiple of ``size`` for all documents but one per source. Draws depend on ids and ``seed`` only,
+    multiple of ``size`` for all documents but one per source. Draws depend on ids, texts and ``seed`` only,
     so reruns agree. Null and empty texts have size 0 and are never taken; null is a source of its
     own; an empty table gives an empty result. Repeated rows and rows without an id are documents of
     their own. Other columns are ignored.
     """
     words = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
-    sized = materialize(docs.select(F.col(id_col).cast("long").alias("id"), F.col(source_col).alias("source"), words.alias("size")))
+    sized = docs.select(
+        F.col(id_col).cast("long").alias("id"), F.col(source_col).alias("source"), words.alias("size"), F.xxhash64(text_col).alias("content")
+    )
+    sized = materialize(numbered(sized, group).withColumn("key", F.xxhash64("id", "content", "copy")).drop("content", "copy"))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     targets = source_targets(sources.select("source", "source_size"), weights, share, most)
     targets = targets.withColumnRenamed("source", "name")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rated = sized.join(targets, F.col("source").eqNullSafe(F.col("name"))).select(
-        "id", "source", "size", "source_size", "target", F.floor(rate).alias("whole"),
+        "id", "key", "source", "size", "source_size", "target", F.floor(rate).alias("whole"),
         F.when(F.col("size") > 0, rate - F.floor(rate)).otherwise(0.0).alias("share"),
     )
     columns = rated.columns
 
     def meet(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("draw", "ascending"), ("id", "ascending"), ("size", "ascending")])
+        table = table.sort_by([("draw", "ascending"), ("key", "ascending"), ("size", "ascending")])
         shares = pivot(*(table[c].to_pylist() for c in ("size", "share", "draw")))
         return table.select(columns[:-1]).append_column("share", pa.array(shares, pa.float64()))
 
@@ -108,8 +124,8 @@ def mix_sources(
     most_docs = sources.agg(F.max("n")).first()[0] or 0
     settled, groups, level = rated.where("share = 0"), math.ceil(most_docs / group), 0
     while True:
-        draw = F.pmod(F.xxhash64("id", F.lit(seed + level)), F.lit(1 << 40)) / (1 << 40)
-        dealt = waiting.withColumn("draw", draw).withColumn("group", F.pmod(F.xxhash64(F.lit(seed + level), "id"), F.lit(max(1, groups))))
+        draw = F.pmod(F.xxhash64("key", F.lit(seed + level)), F.lit(1 << 40)) / (1 << 40)
+        dealt = waiting.withColumn("draw", draw).withColumn("group", F.pmod(F.xxhash64(F.lit(seed + level), "key"), F.lit(max(1, groups))))
         met = materialize(dealt.groupBy("source", "group").applyInArrow(meet, rated.schema))
         if groups <= 1:
             break

@@ -81,3 +81,14 @@ def test_whole_copies_of_thousands_of_items(spark, monkeypatch, size):
     found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     got = {(r["doc_id"], r["item_id"], r["shared"], r["at"]) for r in found.collect()}
     assert got == {(i - i % 4, i, 1.0, i % 4 * 20) for i in range(4000)}
+
+
+def test_short_items_and_scripts_without_blanks_are_found_word_for_word(spark):
+    items = {1: "What is the capital of France? Paris", 2: "法国的首都是哪里？巴黎", 3: "ประเทศไทย เมืองหลวง", 4: "to be", 5: "光合作用把光能转化为化学能，并在叶绿体中制造糖分", 6: "?!"}
+    docs = {
+        10: "Quiz:\nwhat is the CAPITAL of france -- paris, of course", 11: "What is the capital of all France? Paris", 12: "问：法国的首都是哪里？ 巴黎。", 13: "法国的首都是巴黎",
+        14: "กรุงเทพ ประเทศไทยเมืองหลวง", 15: "or not to be to be", 16: "教科书说光合作用把光能转化为化学能，并在叶绿体中制造糖分。", 17: None,
+    }
+    frame = lambda rows, name: spark.createDataFrame(list(rows.items()), f"{name} long, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["shared"], r["at"]) for r in find_leaks(frame(docs, "doc_id"), frame(items, "item_id")).collect()}
+    assert found == {(10, 1): (1.0, 1), (12, 2): (1.0, 1), (14, 3): (1.0, 7), (15, 4): (1.0, 2), (16, 5): (1.0, 4)}

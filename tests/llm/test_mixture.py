@@ -5,7 +5,9 @@ from collections import defaultdict
 
 import pytest
 
-from paylake.llm.mixture import mix_sources, pivot
+from pyspark.sql import functions as F
+
+from paylake.llm.mixture import mix_sources, numbered, pivot
 
 
 def targets(sizes, weights=(5, 2, 1), share=1.5, most=2):
@@ -63,3 +65,15 @@ def test_tables_without_words(spark):
     schema = "doc_id long, text string, source string, size int"
     assert mix_sources(spark.createDataFrame([], schema)).collect() == []
     assert [r["taken"] for r in mix_sources(spark.createDataFrame([(1, None, None, 1), (2, " ", "a", 1)], schema)).collect()] == [0, 0]
+
+
+def test_equal_ids_and_missing_ids_spread_over_groups(spark):
+    rows = [(7, "a b c", "s")] * 300 + [(None, "a b c", "s")] * 300 + [(i, "a b c", "s") for i in range(300)] + [(900, "d " * 5000, "t")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    equal = numbered(df.select("doc_id", "text"), 64).groupBy("doc_id", "text").agg(F.count("*").alias("n"), F.countDistinct("copy").alias("d"), F.max("copy").alias("m")).collect()
+    assert all(r["n"] == r["d"] == r["m"] + 1 for r in equal) and sum(r["n"] for r in equal) == len(rows)
+    found = mix_sources(df, group=50, share=0.5).where("size = 3").collect()
+    assert len(found) == 900 and abs(sum(r["taken"] for r in found) - found[0]["target"]) <= 1
+    shares = [sum(r["taken"] for r in found if key(r["doc_id"])) / sum(r["size"] for r in found if key(r["doc_id"])) for key in (lambda i: i == 7, lambda i: i is None)]
+    rate = found[0]["target"] / found[0]["source_size"]
+    assert all(abs(s - rate) < 0.2 for s in shares)
