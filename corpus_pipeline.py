@@ -4,13 +4,14 @@
 is written as Parquet to the session's shared checkpoint folder, and the next stage reads it.
 
 Columns beyond those that a stage needs pass through, whatever their names. Null and empty texts have
-no language and go first. Documents are told apart by their id: those without one go with the near
-duplicates, and rows that share an id stay or go together there.
+no language and go first. Documents are told apart by their id. Those without one are documents of their own
+and are judged like all others; rows that share an id stay or go together.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylake.llm.columns import row_keys
 from paylake.llm.decontaminate import find_leaks
 from paylake.llm.language_id import UNKNOWN, identify_languages, train
 from paylake.llm.mixture import mix_sources
@@ -33,18 +34,20 @@ def with_text(docs: DataFrame, columns: list[str], text: Column) -> list[Column]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without letters, and those of which no language covers a third.
+    """Drops documents without letters, and those less than a third of which reads like a language of the corpus.
 
-    Texts in two languages, such as one with a foreign notice or quotation, stay.
+    Those are texts in languages that ``lang`` never names, and random letters. Texts in two languages,
+    such as one with a foreign notice or quotation, stay.
     """
     found = identify_languages(whole(docs), train(docs), carry=("document",))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 1 / 3)).select("document.*")
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 1 / 3) & (F.col("known") >= 1 / 3)).select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of near duplicates."""
-    groups = near_duplicates(docs, shingle=3, max_bits=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    keyed = row_keys(docs)
+    groups = near_duplicates(keyed.select("key", "document.text"), shingle=3, max_bits=3, id_col="key")
+    return keyed.join(groups.where("key = component_id").select("key"), "key", "left_semi").select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,8 +62,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    leaks = find_leaks(docs, load(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    keyed = row_keys(docs)
+    leaks = find_leaks(keyed.select("key", "document.text"), load(spark, data_dir, "benchmark"), id_col="key")
+    return keyed.join(leaks.select("key").distinct(), "key", "left_anti").select("document.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -69,12 +73,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     The one document per source that is taken in part is cut after the words taken. Rows that share an
     id are taken as often as the one taken most.
     """
-    mixed = mix_sources(docs, weights=(5, 2, 1), share=1.5, most=2).where("taken > 0")
-    mixed = mixed.groupBy("doc_id").agg(F.max(F.struct("taken", "size")).alias("most")).select("doc_id", "most.*")
-    copies = whole(docs).join(mixed, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+    keyed = row_keys(docs)
+    mixed = mix_sources(keyed.select("key", "document.text", "document.source"), weights=(5, 2, 1), share=1.5, most=2, id_col="key").where("taken > 0")
+    mixed = mixed.groupBy("key").agg(F.max(F.struct("taken", "size")).alias("most")).select("key", "most.*")
+    copies = keyed.join(mixed, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
     words = F.col("taken") - (F.col("copy") - 1) * F.col("size")
-    first = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), words.cast("int")), " ")
-    text = F.when(words < F.col("size"), first).otherwise(F.col("text"))
+    first = F.array_join(F.slice(F.regexp_extract_all("document.text", F.lit(WORD), F.lit(0)), F.lit(1), words.cast("int")), " ")
+    text = F.when(words < F.col("size"), first).otherwise(F.col("document.text"))
     return copies.select(*with_text(copies, [c for c in docs.columns if c != "copy"], text), "copy")
 
 
