@@ -59,11 +59,9 @@ URL_RULES = (
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict on every page's URL, by rules first and host reputation otherwise.
 
-    A page counts as bad if its label says toxic or low quality.
+    A host's reputation comes from those of its pages, and of related hosts, that a rule blocks or allows.
     """
-    labels = load(spark, data_dir, "labels")
-    outcomes = labels.select(F.col("doc_id").alias("id"), ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
-    return judge_urls(load(spark, data_dir, "pages"), outcomes, URL_RULES)
+    return judge_urls(load(spark, data_dir, "pages"), rules=URL_RULES)
 
 
 def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """URL parts, rules and host reputation."""
 
+import random
+
 import pytest
 
 from paylake.llm.jobs import URL_RULES
-from paylake.llm.url_filter import host_reputation, judge_urls
+from paylake.llm.url_filter import Rule, host_reputation, judge_urls, reputations
 
 PARTS = {
     "http://A.Example.ORG/en/1?x=/": ("a.example.org", "/en/1", "example.org/en/1", "block"),
@@ -48,3 +50,42 @@ def test_pages_of_a_bad_host_are_blocked(spark):
 @pytest.mark.parametrize("rows", [[], [("a.b", True)], [("a.b", None)]])
 def test_little_evidence(spark, rows):
     assert all(0 <= r["bad_at_least"] <= 1 for r in host_reputation(spark.createDataFrame(rows, "host string, bad boolean")).collect())
+
+
+def plain_reputations(rows, bound=1.645):
+    """The same posteriors in plain Python; hosts here have names like ``a.b.c``."""
+    counts = {}
+    for host, bad in rows:
+        for level, name in (("host", host), ("domain", host.split(".", 1)[1]), ("suffix", host.rsplit(".", 1)[1]), ("all", "")):
+            n, k = counts.setdefault(level, {}).get(name, (0, 0))
+            counts[level][name] = n + 1, k + bad
+    n, k = counts["all"][""]
+    share, out = {"": k / n}, {}
+    for level, parent in (("suffix", lambda x: ""), ("domain", lambda x: x.rsplit(".", 1)[1]), ("host", lambda x: x.split(".", 1)[1])):
+        groups = [(x, n, k, share[parent(x)]) for x, (n, k) in counts[level].items()]
+        spread = sum((k - n * p) ** 2 / max(p * (1 - p), 1e-9) for _, n, k, p in groups)
+        pairs = sum(n * (n - 1) for _, n, _, _ in groups)
+        strength = 1 / min(0.99, max(0.001, (spread - sum(n for _, n, _, _ in groups)) / pairs)) - 1
+        share = {x: (k + p * strength) / (n + strength) for x, n, k, p in groups}
+        out[level] = {x: (n, share[x], max(0, share[x] - bound * (share[x] * (1 - share[x]) / (n + strength + 1)) ** 0.5)) for x, n, _, _ in groups}
+    return out
+
+
+def test_posteriors_equal_plain_python(spark):
+    rng = random.Random(5)
+    names = [f"{a}.{b}.{c}" for a in "pqr" for b in ("m", "n", "o") for c in ("com", "net")]
+    rows = [(h, rng.random() < rng.choice([0.1, 0.5, 0.9]) * (0.3 + names.index(h) / 20)) for h in rng.choices(names, k=900)]
+    want, found = plain_reputations(rows), reputations(spark.createDataFrame(rows, "host string, bad boolean"))
+    for level, groups in want.items():
+        got = {r[level]: tuple(r)[1:] for r in found[level].collect()}
+        assert got.keys() == groups.keys() and all(got[x] == pytest.approx(groups[x]) for x in got)
+
+
+def test_new_hosts_are_judged_by_their_domain_and_suffix(spark):
+    rules = (Rule("block", "farm.com", "/x"), Rule("allow", "good.com", "/"), Rule("block", "bad", "/x"), Rule("block", "a.co.uk", "/x"), Rule("allow", "b.co.uk", "/x"))
+    urls = [f"http://h{i % 40}.farm.com/x{i}" for i in range(400)] + [f"http://w.good.com/{i}" for i in range(400)] + [f"http://s{i}.q{i}.bad/x" for i in range(200)]
+    urls += [f"http://www.{c}.co.uk/x{i}" for c in "ab" for i in range(200)]
+    asked = {"http://new.farm.com/y": "block", "http://w.good.com": "allow", "http://new.org/y": "allow", "http://other.bad/y": "block", "http://new.a.co.uk/y": "block", "http://new.b.co.uk/y": "allow"}
+    pages = spark.createDataFrame([(str(u), u) for u in [*urls, *asked]], "page_id string, url string")
+    found = {r["page_id"]: (r["rule"], r["verdict"]) for r in judge_urls(pages, rules=rules).collect()}
+    assert {u: found[u] for u in asked} == {u: (None, v) for u, v in asked.items()}
