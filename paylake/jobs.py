@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from paylake.functions import calendar, flags, money
 from paylake.operators import (
+    baskets,
     cleaning,
     customers,
     defects,
     disputes,
+    double_booking,
+    drift,
     history,
     latest,
+    misspellings,
     models,
     outliers,
     quality,
@@ -602,6 +606,29 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.forecast_daily_revenue(_processed(spark, data_dir), 7)
 
 
+# --- checks of deliveries and merchants ---------------------------------------
+
+
+def delivery_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file and column, how far its amounts and codes lie from those of all earlier files."""
+    return drift.delivery_drift(raw_payments(spark, data_dir))
+
+
+def double_booked_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of payments that were probably booked twice under different transaction ids."""
+    return double_booking.double_bookings(_processed(spark, data_dir))
+
+
+def misspelt_merchant_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchant that each merchant name stands for, typing errors put right."""
+    return misspellings.misspelt_merchants(_processed(spark, data_dir))
+
+
+def merchants_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of merchants that at least 2% of the customers use, and how much more often than by chance."""
+    return baskets.merchants_together(_processed(spark, data_dir))
+
+
 # --- further analyses -----------------------------------------------------------
 
 
