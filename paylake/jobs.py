@@ -502,13 +502,15 @@ def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synthetic_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many seeded stand-in transactions as the raw table has rows."""
-    return synthetic.synthesize(spark, raw_payments(spark, data_dir).count())
+    raw = raw_payments(spark, data_dir)
+    return synthetic.synthesize(spark, raw.count(), merchants=synthetic.common_merchants(raw))
 
 
 def generate_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthesize as many rows as the raw table, inject defects, write dirty CSV and read it back."""
     out = new_folder(spark, "generated_csv")
-    back, written = generate.generate(spark, raw_payments(spark, data_dir).count(), out)
+    raw = raw_payments(spark, data_dir)
+    back, written = generate.generate(spark, raw.count(), out, merchants=synthetic.common_merchants(raw))
     print(f"generate_stage: wrote {written} rows")
     return back
 
@@ -584,8 +586,8 @@ def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chargeback_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the chargeback classifier, save it, and report held-out ROC AUC."""
-    trained = models.train_chargeback_model(_processed(spark, data_dir), load(spark, data_dir, DISPUTE_CASES))
+    """Train the classifier of disputes by payment and claim reason, save it, and report held-out ROC AUC."""
+    trained = models.train_chargeback_model(_processed(spark, data_dir), load(spark, data_dir, DISPUTE_CASES), with_reason=True)
     path = new_folder(spark, "chargeback_model")
     trained.model.write().overwrite().save(path)
     return spark.createDataFrame(

@@ -128,18 +128,19 @@ def payment_features(processed: DataFrame) -> DataFrame:
 
 
 def labelled_disputes(processed: DataFrame, cases: DataFrame) -> DataFrame:
-    """Disputed processed payments with their current outcome as ``label`` and a hashed split."""
-    outcomes = case_outcomes(cases).select("transaction_id", F.col("chargeback").cast("double").alias("label"))
+    """Disputed processed payments with their claim reason, their current outcome as ``label``, and a hashed split."""
+    reason = F.lower(F.trim("claim_reason")).alias("claim_reason")
+    outcomes = case_outcomes(cases).select("transaction_id", F.col("chargeback").cast("double").alias("label"), reason)
     rows = payment_features(processed).join(outcomes, "transaction_id")
     return rows.withColumn("is_test", uniform(7, "split", F.col("transaction_id")) < F.lit(TEST_SHARE))
 
 
-def _classifier() -> Pipeline:
-    indexed = [f"{c}_idx" for c in CATEGORICAL]
-    encoded = [f"{c}_vec" for c in CATEGORICAL]
+def _classifier(categorical: tuple[str, ...]) -> Pipeline:
+    indexed = [f"{c}_idx" for c in categorical]
+    encoded = [f"{c}_vec" for c in categorical]
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=list(CATEGORICAL), outputCols=indexed, handleInvalid="keep"),
+            StringIndexer(inputCols=list(categorical), outputCols=indexed, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
             VectorAssembler(inputCols=[*NUMERIC, *encoded], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
@@ -156,9 +157,11 @@ class ChargebackModel:
     base_rate: float
 
 
-def train_chargeback_model(processed: DataFrame, cases: DataFrame) -> ChargebackModel:
+def train_chargeback_model(processed: DataFrame, cases: DataFrame, with_reason: bool = False) -> ChargebackModel:
     """Fit the classifier on the training share and measure ROC AUC on the held-out share.
 
+    ``with_reason`` adds the claim reason, which tells most about a dispute but which undisputed payments
+    don't have; a model that scores those must do without.
     The labelled disputes are stored once (they feed the counts, the fit and
     the evaluation). Raises ``ValueError`` when the training share is empty or
     holds a single outcome, since no classifier can be learned from it.
@@ -174,7 +177,7 @@ def train_chargeback_model(processed: DataFrame, cases: DataFrame) -> Chargeback
         raise ValueError("the training share needs disputed payments with both outcomes")
     train = data.where(~F.col("is_test"))
     test = data.where(F.col("is_test"))
-    model = stored(_classifier().fit(train), processed.sparkSession)
+    model = stored(_classifier((*CATEGORICAL, "claim_reason") if with_reason else CATEGORICAL).fit(train), processed.sparkSession)
     auc = float("nan")
     if 0.0 < positives.get(True, 0.0) < counts.get(True, 0):
         scored = model.transform(test)

@@ -89,3 +89,9 @@ def test_segments_on_no_or_one_customer(spark, small):
     first = processed.where(F.col("customer_id").isNotNull()).select("customer_id").first()[0]
     lone = models.customer_segments(processed.where(F.col("customer_id") == first)).collect()
     assert [(r.customer_id, r.segment) for r in lone] == [(first, 0)]
+
+
+def test_the_claim_reason_tells_more_than_chance(spark, data_root):
+    from paylake import jobs
+
+    assert jobs.chargeback_classifier(spark, f"{data_root}/sf0.1").first()["test_auc"] > 0.65
