@@ -4,7 +4,6 @@ import random
 from collections import defaultdict
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from paylake.llm.mixture import mix_sources, numbered, pivot
