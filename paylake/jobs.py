@@ -5,6 +5,8 @@
 folder under the session's shared checkpoint folder.
 """
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,14 @@ from paylake.operators import (
     disputes,
     double_booking,
     drift,
+    evidence,
     history,
     latest,
+    lifelike,
     misspellings,
     models,
     outliers,
+    payouts,
     quality,
     rates,
     reversals,
@@ -29,7 +34,7 @@ from paylake.operators import (
     summaries,
     synthetic,
 )
-from paylake.plans import end_to_end, etl, generate, incremental, publish, running
+from paylake.plans import end_to_end, etl, generate, incremental, pseudonyms, publish, running, star_schema
 from paylake.rules import DEFAULT_RULES
 from paylake.schema import PROCESSED_SCHEMA
 from paylake.sources import csv as csv_io
@@ -39,6 +44,8 @@ from paylake.sources.tables import DISPUTE_CASES, FX_RATES, PAYMENT_CSV_LINES, P
 
 #: Records in a bucket of a stored keyed table: about what one task rewrites in a few seconds.
 ROWS_PER_BUCKET = 1_000_000
+#: Session setting with the secret behind published pseudonyms; Spark hides settings of such names in its logs.
+PSEUDONYM_SECRET = "spark.paylake.pseudonyms.secret"
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -631,6 +638,59 @@ def merchants_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.merchants_together(_processed(spark, data_dir))
 
 
+# --- disputes, payouts and publishing -------------------------------------------
+
+
+def _settlement(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored processed payments, the reversals, and the stored match between them."""
+    columns = ["transaction_id", "customer_id", "merchant", "timestamp", "amount_eur"]
+    processed = materialize(_processed(spark, data_dir).select(*columns))
+    booked = load(spark, data_dir, PAYMENT_REVERSALS)
+    return processed, booked, materialize(reversals.match_reversals(booked, processed))
+
+
+def merchant_payout_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly payout per merchant with debts carried forward; reversals without a single payment are written apart."""
+    processed, booked, matched = _settlement(spark, data_dir)
+    apart = new_folder(spark, "unsettled_reversals")
+    matched.where(~F.col("status").isin(*reversals.SETTLED_STATUSES)).write.parquet(apart)
+    print(f"merchant_payout_statement: reversals without a single payment are in {apart}")
+    return payouts.payout_statement(processed, booked, matched)
+
+
+def dispute_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dispute: its payment, refunds already given and the customer's earlier undisputed purchases there."""
+    return evidence.dispute_evidence(load(spark, data_dir, DISPUTE_CASES), *_settlement(spark, data_dir))
+
+
+def pseudonymised_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write payments, disputes and reversals with pseudonyms for their ids; returns the written payments.
+
+    The secret is read from the session (``PSEUDONYM_SECRET``). Without one, a new secret is drawn and
+    forgotten, so that no later release can be joined with this one.
+    """
+    secret = spark.conf.get(PSEUDONYM_SECRET, None)
+    tables = {
+        "payments": _processed(spark, data_dir),
+        "disputes": load(spark, data_dir, DISPUTE_CASES),
+        "reversals": load(spark, data_dir, PAYMENT_REVERSALS),
+    }
+    root = new_folder(spark, "pseudonymised")
+    paths = pseudonyms.publish_pseudonymised(tables, root, secret.encode() if secret else secrets.token_bytes(32))
+    return spark.read.parquet(paths["payments"])
+
+
+def star_schema_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the processed payments as a fact table with four dimensions; returns the rows of each table."""
+    paths = star_schema.publish_star(_processed(spark, data_dir), new_folder(spark, "star"))
+    return star_schema.table_rows(spark, paths)
+
+
+def lifelike_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many invented payments as there are processed ones, with the same shares and no real customer."""
+    return lifelike.invent_payments(_processed(spark, data_dir), raw_payments(spark, data_dir))
+
+
 # --- further analyses -----------------------------------------------------------
 
 
