@@ -8,7 +8,10 @@ template's shingles in the window and its surroundings, counted exactly. License
 wording, so a match yields to a fuller one of another license at the same place.
 
 Before that, texts without any key word pass by. Key words are chosen such that a template cannot be
-contained without one of them, so this loses nothing.
+contained without one of them, so this loses nothing. Windows far from any key word are left out for the same reason.
+
+Many notices are too short for shingles, such as an SPDX tag or "licensed under the GPL v3". What follows an
+SPDX tag or the words "licensed under" is therefore also looked up in a list of license names.
 """
 
 import math
@@ -63,6 +66,7 @@ TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     *((f"{key}-only", f"This work is licensed under the GNU {name}, version {version}.") for key, name, version in _GNU),
+    *((f"{key}-or-later", f"This work is licensed under the GNU {name}, version {version} or any later version.") for key, name, version in _GNU),
     *((f"{key}-only", _FREE.format(name) + f"version {version} of the License.") for key, name, version in _GNU),
     *((f"{key}-only", f"under the terms of the GNU {name} version {version} as published by the Free Software Foundation.") for key, name, version in _GNU),
     *((f"{key}-or-later", _FREE.format(name) + f"either version {version} of the License, or (at your option) any later version.") for key, name, version in _GNU),
@@ -79,18 +83,81 @@ TEMPLATES = (
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("ISC", "This project is licensed under the ISC License."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("OFL-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("CC0-1.0", "This work is licensed under CC0 1.0 Universal."),
     *((key, f"This work is licensed under a {name} License.") for key, _, name in _CC),
     *((key, f"Licensed under {short}.") for key, short, _ in _CC),
 )
 
+#: Licenses by the names that people give them. Names are compared as ``plain_name`` writes them.
+NAMES = {
+    **{name: key for name, key in (
+        ("MIT", "MIT"), ("Expat", "MIT"), ("ISC", "ISC"), ("0BSD", "0BSD"), ("BSD", "BSD"), ("Apache", "Apache"), ("Apache 2.0", "Apache-2.0"),
+        ("Apache Software License 2.0", "Apache-2.0"), ("ASL 2.0", "Apache-2.0"), ("Zlib", "Zlib"), ("Boost", "BSL-1.0"), ("Boost 1.0", "BSL-1.0"),
+        ("BSL-1.0", "BSL-1.0"), ("SIL Open Font", "OFL-1.1"), ("SIL Open Font 1.1", "OFL-1.1"), ("OFL", "OFL-1.1"), ("OFL-1.1", "OFL-1.1"),
+        ("Unlicense", "Unlicense"), ("CC0", "CC0-1.0"), ("CC0 1.0", "CC0-1.0"), ("MPL", "MPL"), ("MPL 1.1", "MPL-1.1"), ("MPL 2.0", "MPL-2.0"),
+        ("EPL", "EPL"), ("EPL 1.0", "EPL-1.0"), ("EPL 2.0", "EPL-2.0"),
+    )},
+    **{name.format(n): f"BSD-{n}-Clause" for n in (2, 3, 4) for name in ("BSD {}-Clause", "{}-Clause BSD")},
+    **{"Simplified BSD": "BSD-2-Clause", "New BSD": "BSD-3-Clause", "Modified BSD": "BSD-3-Clause"},
+    **{key.split("-")[0]: key.split("-")[0] for key, _, _ in _GNU},
+    **{f"{key}{end}": f"{key}{end or '-only'}" for key, _, _ in _GNU for end in ("", "-only", "-or-later")},
+    **{key.rsplit("-", 1)[0]: key.rsplit("-", 1)[0] for key, _, _ in _CC},
+    **{key: key for key, _, _ in _CC},
+}
+#: What stands before the name of a license, and up to 120 characters after that.
+STATED = r"(?is)(?:spdx-license-identifier:|licensed[\s*#/]+under)(?=(.{1,120}))"
+#: Wordings that say the same, replaced in this order.
+SAME = (
+    (r"[^a-z0-9.+]+", " "), (r"\.(?![0-9])", " "), (r"\b(?:the|terms|conditions|of|and|a|an|version|gnu)\b", " "), (r" +", " "),
+    (r"lesser general public|library general public", "lgpl"), (r"affero general public", "agpl"), (r"general public", "gpl"),
+    (r"mozilla public", "mpl"), (r"eclipse public", "epl"), (r"creative commons", "cc"), (r"attribution", "by"), (r"share ?alike", "sa"),
+    (r"non ?commercial", "nc"), (r"no ?deriv(?:ative)?s", "nd"), (r"\b(?:licen[sc]e|software)\b", " "), (r"v\.? ?(?=[0-9])", " "), (r"(?<=[a-z])(?=[0-9])", " "),
+    (r"(?<=[0-9])\.0\b", ""), (r"\+| or (?:at your option )?(?:any )?later", " or later"), (r" +", " "),
+)
+#: Words of the longest name.
+NAME_WORDS = 8
+
+
+def plain_name(text: Column) -> Column:
+    """A license's name in lower case, without filling words, with the usual short forms."""
+    text = F.lower(text)
+    for pattern, replacement in SAME:
+        text = F.regexp_replace(text, pattern, replacement)
+    return F.trim(text)
+
+
+def stated_licenses(text: Column, names: dict[str, str]) -> Column:
+    """Licenses that a text names after an SPDX tag or "licensed under": ``license``, ``contained`` and ``at``.
+
+    ``names`` has plain names. Of several that fit, the longest counts.
+    """
+    known = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    longest = lambda words: F.transform(F.sequence(F.lit(NAME_WORDS), F.lit(1), F.lit(-1)), lambda n: F.try_element_at(known, F.array_join(F.slice(words, 1, n), " ")))
+    name = lambda said: F.get(F.filter(longest(F.split(plain_name(said), " ")), lambda x: x.isNotNull()), F.lit(0))
+    before = lambda said: F.size(F.regexp_extract_all(F.substring(text, F.lit(1), F.instr(text, said) - 1), F.lit(WORDS), F.lit(0)))
+    said = F.array_distinct(F.regexp_extract_all(text, F.lit(STATED), F.lit(1)))
+    found = F.transform(said, lambda x: F.struct(name(x).alias("license"), F.lit(1.0).alias("contained"), before(x).alias("at")))
+    return F.filter(found, lambda x: x["license"].isNotNull())
+
+
+def word_hashes(text: Column) -> Column:
+    """Hashes of all words, A to Z and accented capitals lower-cased."""
+    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(WORDS), F.lit(0)), lambda w: F.xxhash64(w))
+
+
+def runs(words: Column) -> Column:
+    """Hashes of all runs of five words; null below five words."""
+    gram = lambda i: F.xxhash64(*[F.get(words, i + j) for j in range(SHINGLE)])
+    return F.when(F.size(words) >= SHINGLE, F.transform(F.sequence(F.lit(0), F.size(words) - SHINGLE), gram))
+
 
 def shingles(text: Column) -> Column:
-    """Hashes of all runs of five words, A to Z and accented capitals lower-cased; null below five words."""
-    words = F.transform(F.regexp_extract_all(F.lower(text), F.lit(WORDS), F.lit(0)), lambda w: F.xxhash64(w))
-    gram = lambda w, i: F.xxhash64(*[F.get(w, i + j) for j in range(SHINGLE)])
-    return let(words, lambda w: F.when(F.size(w) >= SHINGLE, F.transform(F.sequence(F.lit(0), F.size(w) - SHINGLE), lambda i: gram(w, i))))
+    """Hashes of all runs of five words of a text; null below five words."""
+    return let(word_hashes(text), runs)
 
 
 def mixed(hashes: Column, band: int) -> Column:
@@ -123,12 +190,17 @@ def key_words(templates, contained: float) -> list[str]:
 
 
 def find_licenses(
-    docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, contained: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    templates: tuple[tuple[str, str], ...] = TEMPLATES,
+    contained: float = 0.8,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    names: dict[str, str] = NAMES,
 ) -> DataFrame:
     """One row per document and license found: its id, ``license``, ``contained`` and ``at``.
 
     ``contained`` is the best share of a template's shingles found together, ``at`` the word near which
-    it begins. ``templates`` (name, text) is meant for up to some hundred notices of five words or more.
+    it begins. ``names`` maps names that follow "licensed under" to licenses; they count as fully contained. ``templates`` (name, text) is meant for up to some hundred notices of five words or more.
     Null, empty and unlicensed texts give no row, nor does an empty table. Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -154,12 +226,18 @@ def find_licenses(
                 out.append(f"named_struct('s', {longs(j)}, 'size', {len(s)}, 'shift', {s.index(x) - notices[i][1].index(x)})")
         return f"cast(array({', '.join(out)}) as array<struct<s: array<bigint>, size: int, shift: int>>)"
 
-    def matches(s: Column, orders: Column) -> Column:
+    keys = key_words(templates, contained)
+    key_hashes = F.array(*[F.xxhash64(F.lit(w)) for w in keys]).cast("array<long>")
+
+    def matches(s: Column, orders: Column, places: Column) -> Column:
+        """Notices in the shingles ``s``; ``places`` are those of the key words."""
         found = []
         for size, count in sizes.items():
             own = [i for i, (_, t) in enumerate(notices) if len(t) == size]
             hit = lambda at: F.expr("false") if not own else _any(F.array_min(F.slice(orders[b], at + 1, size)).isin([minima[i][b] for i in own]) for b in range(count))
-            starts = F.filter(F.sequence(F.lit(0), F.size(s) - 1, F.lit(stride(size))), hit)
+            reach = size // 4
+            keyed = lambda at: F.exists(places, lambda p: (p >= at - reach) & (p < at + size + reach + SHINGLE))
+            starts = F.filter(F.sequence(F.lit(0), F.size(s) - 1, F.lit(stride(size))), lambda at: keyed(at) & hit(at))
             known = F.expr(f"array({', '.join(f"named_struct('license', {notices[i][0]!r}, 's', {longs(i)}, 'rivals', {rivals(i)})" for i in own)})")
             found.append(F.flatten(F.transform(starts, lambda at: there(s, size, known, at))))
         return F.concat(*found)
@@ -179,10 +257,15 @@ def find_licenses(
         found = F.filter(F.filter(found, lambda x: share(x) >= contained), lambda x: ~beaten(x))
         return F.transform(found, lambda x: F.struct(x["t"]["license"].alias("license"), share(x).alias("contained"), at.alias("at")))
 
-    keys = key_words(templates, contained)
-    worth = docs.where(let(F.lower(F.col(text_col)), lambda t: _any(F.contains(t, F.lit(w)) for w in keys)))
     orders = lambda s: F.array(*[mixed(s, b) for b in range(most)])
-    found = let(shingles(F.col(text_col)), lambda s: F.when(s.isNotNull(), let(orders(s), lambda o: matches(s, o))))
+    places = lambda w: F.filter(F.sequence(F.lit(0), F.size(w) - 1), lambda i: F.array_contains(key_hashes, F.get(w, i)))
+    long = lambda w: let(runs(w), lambda s: F.when(s.isNotNull(), let(orders(s), lambda o: let(places(w), lambda p: matches(s, o, p)))))
+    plain = {r["plain"]: names[r["name"]] for r in spark.createDataFrame([(n,) for n in names], "name string").select("name", plain_name(F.col("name")).alias("plain")).collect()}
+    none = F.array().cast("array<struct<license: string, contained: double, at: int>>")
+    found = F.concat(F.coalesce(let(word_hashes(F.col(text_col)), long), none), stated_licenses(F.col(text_col), plain))
+
+    marks = [*keys, "licensed", "spdx-license-identifier"]
+    worth = docs.where(let(F.lower(F.col(text_col)), lambda t: _any(F.contains(t, F.lit(w)) for w in dict.fromkeys(marks))))
     rows = worth.select(F.col(id_col).alias("id"), F.inline(found))
     best = rows.groupBy("id", "license").agg(F.max(F.struct("contained", (-F.col("at")).alias("at"))).alias("best"))
     return best.select(F.col("id").alias(id_col), "license", "best.contained", (-F.col("best.at")).alias("at"))
