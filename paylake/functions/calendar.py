@@ -49,6 +49,12 @@ def is_weekend_day(day: Column, weekend_days=("Saturday", "Sunday")) -> Column:
     return F.coalesce(day.isin(*weekend_days), F.lit(False))
 
 
+def falls_on(ts: Column, days=("Saturday", "Sunday")) -> Column:
+    """True if the timestamp's date is one of the named ``days``; false for NULL. Needs no day name as text."""
+    numbers = [i for i, name in enumerate([*DAY_NUMBERS, "Sunday"]) if name in days]
+    return F.coalesce(F.weekday(F.to_date(ts)).isin(numbers), F.lit(False))
+
+
 def day_number(day: Column) -> Column:
     """Monday = 1 .. Saturday = 6; anything else, including Sunday and NULL, is 7."""
     expr = None

@@ -57,7 +57,7 @@ def feature_columns(rules: Rules = DEFAULT_RULES) -> dict:
         "amount_eur": amount_eur,
         "hour": calendar.hour_of(F.col("timestamp")),
         "day_of_week": calendar.day_name(F.col("timestamp")),
-        "is_weekend": calendar.is_weekend_day(calendar.day_name(F.col("timestamp")), rules.weekend_days),
+        "is_weekend": calendar.falls_on(F.col("timestamp"), rules.weekend_days),
         "high_value": flags.is_high_value(amount_eur, rules.high_value_threshold),
         "international": flags.is_international(F.col("country"), rules.home_country),
     }

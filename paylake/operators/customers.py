@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from paylake.functions.calendar import event_date
 from paylake.functions.money import MONEY
 from paylake.operators.cleaning import PROCESSED_SQL
-from paylake.operators.ranking import count_below_above, range_cuts
+from paylake.operators.ranking import count_below_above, range_cuts, ranges_for
 from paylake.sources.storage import materialize
 
 SCORE_LEVELS = 5
@@ -125,7 +125,7 @@ def rfm_segments(processed: DataFrame, as_of: date = date(2026, 1, 1)) -> DataFr
             "customer_id", "recency_days", "frequency", "monetary",
             *[F.lit(None).cast("int").alias(s) for s in ("r_score", "f_score", "m_score")],
         )
-    cuts = range_cuts(per, ["recency_days", "frequency", "_money"])
+    cuts = range_cuts(per, ["recency_days", "frequency", "_money"], ranges_for(n))
     rec = count_below_above(per, "recency_days", splits=cuts["recency_days"]).select(
         "recency_days", F.col("n_above").alias("_r_above")
     )

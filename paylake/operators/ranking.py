@@ -18,6 +18,16 @@ from pyspark.sql.window import Window
 from paylake.sources.storage import materialize
 
 
+#: Rows that one task ranks, and the most ranges that cuts are sampled for.
+ROWS_PER_RANGE = 1_000_000
+MOST_RANGES = 10_000
+
+
+def ranges_for(rows: int) -> int:
+    """Ranges that leave about ``ROWS_PER_RANGE`` rows to each task, 64 at least."""
+    return min(MOST_RANGES, max(64, rows // ROWS_PER_RANGE))
+
+
 def range_cuts(df: DataFrame, columns, ranges: int = 64) -> dict:
     """Sampled boundaries cutting each numeric column into about ``ranges`` equal-count ranges.
 
@@ -27,7 +37,7 @@ def range_cuts(df: DataFrame, columns, ranges: int = 64) -> dict:
     columns = list(columns)
     probs = [i / ranges for i in range(1, ranges)]
     cast = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    found = cast.approxQuantile(columns, probs, 0.001) if ranges > 1 else [[] for _ in columns]
+    found = cast.approxQuantile(columns, probs, min(0.001, 1 / (8 * ranges))) if ranges > 1 else [[] for _ in columns]
     out = {}
     for c, cuts in zip(columns, found):
         inner = sorted({float(x) for x in cuts if x is not None and x == x and abs(x) != float("inf")})
