@@ -201,7 +201,7 @@ def find_licenses(
 
     ``contained`` is the best share of a template's shingles found together, ``at`` the word near which
     it begins. ``names`` maps names that follow "licensed under" to licenses; they count as fully contained. ``templates`` (name, text) is meant for up to some hundred notices of five words or more.
-    Null, empty and unlicensed texts give no row, nor does an empty table. Other columns are ignored.
+    Null, empty and unlicensed texts give no row, nor does an empty table. Rows with the same id count as one document, rows without an id each as their own. Other columns are ignored.
     """
     spark = docs.sparkSession
     notices = spark.createDataFrame(list(templates), "name string, text string").select("name", shingles(F.col("text")).alias("s")).collect()
@@ -266,8 +266,10 @@ def find_licenses(
 
     marks = [*keys, "licensed", "spdx-license-identifier"]
     worth = docs.where(let(F.lower(F.col(text_col)), lambda t: _any(F.contains(t, F.lit(w)) for w in dict.fromkeys(marks))))
-    rows = worth.select(F.col(id_col).alias("id"), F.inline(found))
-    best = rows.groupBy("id", "license").agg(F.max(F.struct("contained", (-F.col("at")).alias("at"))).alias("best"))
+    # Documents without an id are told apart by a number, so that their licenses aren't taken for those of one document.
+    unnamed = F.when(F.col(id_col).isNull(), F.monotonically_increasing_id()).alias("row")
+    rows = worth.select(id_col, text_col, unnamed).select(F.col(id_col).alias("id"), "row", F.inline(found))
+    best = rows.groupBy("id", "row", "license").agg(F.max(F.struct("contained", (-F.col("at")).alias("at"))).alias("best"))
     return best.select(F.col("id").alias(id_col), "license", "best.contained", (-F.col("best.at")).alias("at"))
 
 

@@ -78,6 +78,12 @@ def test_everyday_notices(spark):
     assert {(r["doc_id"], r["license"]) for r in found} == {(i, name) for i, name in enumerate(texts.values()) if name}
 
 
+def test_documents_without_an_id_of_their_own(spark):
+    text = "Licensed under the MIT license. Again: released under the MIT License. SPDX-License-Identifier: ISC"
+    found = find_licenses(spark.createDataFrame([(None, text), (None, text), (1, text), (1, text)], "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["license"], r["at"]) for r in found) == sorted([(i, *x) for i in (0, 0, 1) for x in (("MIT", 2), ("ISC", 14))])
+
+
 def test_containment_against_plain_python(spark):
     """Notices with changed words, found exactly if enough of their shingles are left."""
     rng = random.Random(3)
