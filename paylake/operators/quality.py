@@ -1,11 +1,10 @@
 """Data-quality audit of raw payment records.
 
 All audit counts come from one scan and one shuffle: the raw rows are grouped
-by the ten business columns (map-side combine folds repeated records first),
-giving each distinct record with its copy count ``n``. Per-row checks are then
-counted weighted by ``n`` and the funnel counts unweighted, in a single global
-aggregate. Checks compare exactly: 'xyz' is not 'XYZ' and NULL fails no
-equality.
+by the ten business columns, giving each distinct record with its copy count
+``n``. Per-row checks are then counted weighted by ``n`` and the funnel counts
+unweighted, in a single global aggregate. Checks compare exactly: 'xyz' is not
+'XYZ' and NULL fails no equality.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paylake.functions.calendar import MICROS_PER_HOUR, ntz_epoch_micros, utc_date
 from paylake.functions.flags import is_finite_positive
-from paylake.operators.cleaning import valid_currency
+from paylake.operators.cleaning import equal_together, valid_currency
 from paylake.rules import DEFAULT_RULES, Rules
 from paylake.schema import BUSINESS_COLUMNS
 
@@ -49,7 +48,8 @@ def _weighted(cond: Column, n: Column) -> Column:
 
 def record_counts(raw: DataFrame, extra_keys=()) -> DataFrame:
     """Distinct records (ten business columns plus ``extra_keys``) with their copy count ``n``."""
-    return raw.groupBy(*extra_keys, *BUSINESS_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    keys = (*extra_keys, *BUSINESS_COLUMNS)
+    return raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
 def pass_aggregates(rules: Rules = DEFAULT_RULES) -> list[Column]:
@@ -123,7 +123,8 @@ def cleaning_funnel(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def audit_by_source_file(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Quality counts per delivered file; duplicates count only copies inside the same file."""
-    counted = raw.groupBy("source_file", *BUSINESS_COLUMNS).agg(
+    keys = ("source_file", *BUSINESS_COLUMNS)
+    counted = equal_together(raw, *keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.max("ingested_at").alias("ingested_at")
     )
     n = F.col("n")
@@ -135,7 +136,8 @@ def audit_by_source_file(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 def conflicting_transaction_ids(raw: DataFrame) -> DataFrame:
     """Transaction ids carrying two or more different records after duplicate removal."""
-    versions = raw.where(F.col("transaction_id").isNotNull()).groupBy(*BUSINESS_COLUMNS).agg(
+    named = raw.where(F.col("transaction_id").isNotNull())
+    versions = equal_together(named, *BUSINESS_COLUMNS).groupBy(*BUSINESS_COLUMNS).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("ingested_at").alias("first_seen"),
         F.max("ingested_at").alias("last_seen"),

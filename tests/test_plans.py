@@ -34,6 +34,22 @@ def test_etl_scans_raw_once_and_observes_the_audit(spark, small):
     assert "CollectMetrics" in plan
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "audit_by_source_file",
+    ],
+)
+def test_records_are_compared_in_tasks_of_bounded_size(spark, small, monkeypatch, job):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 100)
+    rows = raw_payments(spark, small).count()
+    plan = _plan(getattr(jobs, job)(spark, small))
+    dealt = plan.rindex("Exchange hashpartitioning")
+    assert f", {-(-rows // 100)}), REPARTITION_BY_NUM" in plan[dealt:]
+    # No task of the scan holds the records of its whole file split.
+    assert "Aggregate" not in plan[dealt:]
+
+
 def test_summaries_read_only_the_columns_they_need(spark, small):
     stored = raw_payments(spark, small).select("merchant", "amount", "currency")
     plan = _plan(summaries.summarize(stored.withColumn("amount_eur", F.col("amount")), "merchant"))
