@@ -46,10 +46,10 @@ def _weighted(cond: Column, n: Column) -> Column:
     return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("long")
 
 
-def record_counts(raw: DataFrame, extra_keys=()) -> DataFrame:
-    """Distinct records (ten business columns plus ``extra_keys``) with their copy count ``n``."""
+def record_counts(raw: DataFrame, extra_keys=(), rows: int | None = None) -> DataFrame:
+    """Distinct records (ten business columns plus ``extra_keys``) with their copy count ``n``; ``rows`` saves counting ``raw``."""
     keys = (*extra_keys, *BUSINESS_COLUMNS)
-    return raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return equal_together(raw, *keys, rows=rows).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
 def pass_aggregates(rules: Rules = DEFAULT_RULES) -> list[Column]:

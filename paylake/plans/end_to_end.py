@@ -67,7 +67,7 @@ def run_end_to_end(
     if step is None:
         record(FINISHED, 0, "")  # what is there belongs to an earlier run until the new table stands
         seen = Observation("input")
-        processed, obs = processed_with_audit(raw.observe(seen, *_signature()), rules)
+        processed, obs = processed_with_audit(raw.observe(seen, *_signature()), rules, rows=raw.count())
         write_table(processed, paths["processed"])
         counts = {k: int(v or 0) for k, v in obs.get.items()}
         check_rows(verify_table(spark, paths["processed"]), counts)

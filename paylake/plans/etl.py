@@ -28,10 +28,15 @@ class EtlResult:
     verification: Verification
 
 
-def processed_with_audit(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, Observation]:
-    """The processed rows and an observation that fills with audit and funnel counts when they run."""
+def processed_with_audit(
+    raw: DataFrame, rules: Rules = DEFAULT_RULES, rows: int | None = None
+) -> tuple[DataFrame, Observation]:
+    """The processed rows and an observation that fills with audit and funnel counts when they run.
+
+    ``rows`` is the number of raw rows, counted if not given.
+    """
     obs = Observation("raw_quality")
-    counted = quality.record_counts(cleaning.business(raw)).observe(obs, *quality.pass_aggregates(rules))
+    counted = quality.record_counts(cleaning.business(raw), rows=rows).observe(obs, *quality.pass_aggregates(rules))
     kept = (
         counted.drop("n")
         .transform(lambda d: cleaning.keep_currencies(d, rules))

@@ -38,6 +38,9 @@ def test_etl_scans_raw_once_and_observes_the_audit(spark, small):
     "job",
     [
         "audit_by_source_file",
+        "audit_duplicate_rows",
+        "audit_report",
+        "cleaning_funnel",
     ],
 )
 def test_records_are_compared_in_tasks_of_bounded_size(spark, small, monkeypatch, job):
