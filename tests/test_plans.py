@@ -41,6 +41,9 @@ def test_etl_scans_raw_once_and_observes_the_audit(spark, small):
         "audit_duplicate_rows",
         "audit_report",
         "cleaning_funnel",
+        "processed_transactions",
+        "approx_daily_active_customers",
+        "approx_amount_quantiles_by_category",
     ],
 )
 def test_records_are_compared_in_tasks_of_bounded_size(spark, small, monkeypatch, job):
