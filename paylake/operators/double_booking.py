@@ -2,18 +2,33 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from paylake.operators.cleaning import PROCESSED_SQL
+from paylake.sources.storage import materialize
 
 #: Width of an amount's bucket on the logarithmic scale. Amounts within 1% of each other differ by less.
 _WIDTH = 0.0101
 
 
+def _with_company(rows: DataFrame) -> DataFrame:
+    """Rows whose customer paid the same merchant again on that day, the day before or the day after.
+
+    Days are counted first, so a busy customer's payments don't meet in one task.
+    """
+    keys = ["customer_id", "merchant", "day"]
+    order = Window.partitionBy("customer_id", "merchant").orderBy("day")
+    days = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("payments"))
+    close = (F.col("payments") > 1) | (F.date_diff("day", F.lag("day").over(order)) == 1) | (F.date_diff(F.lead("day").over(order), "day") == 1)
+    return rows.join(days.select(*keys, close.alias("close")).where("close").drop("close"), keys, "left_semi")
+
+
 def double_bookings(processed: DataFrame) -> DataFrame:
     """Pairs of payments of one customer to one merchant, at most 24 hours and 1% of the larger amount apart.
 
     Payments meet only in the buckets of their customer, merchant, day and amount, and each also looks
-    into the neighbouring days and amounts. However busy a customer is, a bucket holds little more than real
+    into the neighbouring days and amounts. Payments without another one near them, which are most, are left
+    out before. However busy a customer is, a bucket holds little more than real
     repeats. Rows without an id, customer or time are left out.
     """
     cents = F.round(F.col("amount_eur") * 100)
@@ -21,6 +36,7 @@ def double_bookings(processed: DataFrame) -> DataFrame:
         "customer_id", "merchant", F.col("transaction_id").alias("id"), F.col("timestamp").alias("at"), F.col("amount_eur").alias("eur"), cents.alias("cents"),
         F.to_date("timestamp").alias("day"), F.floor(F.log(F.greatest(cents, F.lit(0.5))) / _WIDTH).alias("size"),
     )
+    rows = materialize(_with_company(materialize(rows)))
     own = ("id", "at", "eur", "cents")
     first = rows.select("customer_id", "merchant", "day", "size", *[F.col(c).alias(f"first_{c}") for c in own])
     second = rows.withColumn("back", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("near", F.explode(F.array(*map(F.lit, (-1, 0, 1)))))

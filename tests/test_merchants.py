@@ -6,7 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 from paylake import jobs
-from paylake.operators import baskets, cleaning
+from paylake.operators import baskets, cleaning, double_booking
 from paylake.operators.double_booking import double_bookings
 from paylake.operators.misspellings import meant_names, one_edit
 from paylake.sources.tables import raw_payments
@@ -81,6 +81,13 @@ def test_merchant_sets_are_counted_exactly(spark, small):
     assert baskets.merchants_together(processed.limit(0)).collect() == []
 
 
+def test_only_payments_with_another_one_near_are_compared(spark):
+    days = {"a": [1], "b": [1, 1], "c": [1, 2], "d": [1, 3], "e": [1, 5, 6]}
+    rows = [(customer, "m", dt.date(2025, 1, day)) for customer, own in days.items() for day in own]
+    kept = double_booking._with_company(spark.createDataFrame(rows, "customer_id string, merchant string, day date")).collect()
+    assert sorted((r["customer_id"], r["day"].day) for r in kept) == [("b", 1), ("b", 1), ("c", 1), ("c", 2), ("e", 5), ("e", 6)]
+
+
 def test_limits_of_double_bookings(spark):
     at = dt.datetime(2025, 3, 29, 23, 59)
     rows = [
