@@ -5,7 +5,7 @@ State lives in a store folder:
 - ``commits/batch=N``: the files of committed batch N (written last, so a batch
   counts only once its outputs are complete);
 - ``processed/batch=N``: the processed rows added by batch N;
-- ``keys/batch=N/month=M``: record keys (SHA-256 of the ten business columns) of those rows, by month
+- ``keys/batch=N/month=M``: record keys (half a SHA-256 of the ten business columns) of those rows, by month
   of payment. Copies of a record share its month, so a batch looks only at the months that it touches;
 - ``arrivals/...``: the rows waiting for ingest, laid out by batch, so that each batch reads only its own.
 
@@ -34,10 +34,19 @@ _COMMIT_SCHEMA = T.StructType(
     [T.StructField("source_file", T.StringType()), T.StructField("batch", T.LongType())]
 )
 _KEY_SCHEMA = T.StructType(
-    [T.StructField("_key", T.StringType()), T.StructField("batch", T.LongType()), T.StructField("month", T.IntegerType())]
+    [T.StructField("_key", T.BinaryType()), T.StructField("batch", T.LongType()), T.StructField("month", T.IntegerType())]
 )
 
 
+#: Delivered files whose names are sent to every task; more of them are joined by a shuffle.
+BROADCAST_FILES = 1_000_000
+
+
+def _short_key(hexadecimal):
+    """The first 16 bytes of a record key, a quarter of its text and still different for any two records in practice."""
+    return F.substring(F.unhex(hexadecimal), 1, 16)
+
+
 def _month():
     """Month of payment as one number, such as 202503; 0 without a time."""
     return F.coalesce(F.year("timestamp") * 100 + F.month("timestamp"), F.lit(0))
@@ -86,12 +95,16 @@ def ingest_next(
     if not files:
         return IngestRun(None, 0, 0)
     batch = done + 1
-    rows = cleaning.business(raw.join(pending, "source_file", "left_semi")).distinct()
-    valid = cleaning.keep_positive(cleaning.keep_currencies(rows, rules))
-    fresh = materialize(valid.withColumn("_key", cleaning.record_key()).withColumn("month", _month()))
-    months = [r["month"] for r in fresh.select("month").distinct().collect()]
+    taken = F.broadcast(pending) if files <= BROADCAST_FILES else pending
+    rows = cleaning.business(raw.join(taken, "source_file", "left_semi"))
+    valid = cleaning.keep_positive(cleaning.keep_currencies(rows, rules)).withColumn("month", _month())
+    months = [r["month"] for r in valid.select("month").distinct().collect()]
     seen = _read_partitioned(spark, f"{store}/keys", _KEY_SCHEMA).where(F.col("month").isin(months) & (F.col("batch") <= F.lit(done)))
-    kept = materialize(fresh.join(seen, ["month", "_key"], "left_anti"))
+    # Older stores hold whole keys as text.
+    known = F.when(F.length("_key") > 16, _short_key(F.col("_key").cast("string"))).otherwise(F.col("_key"))
+    # Dealt by key once, the rows are compared with each other and with those of earlier batches.
+    keyed = cleaning.equal_together(valid.withColumn("_key", _short_key(cleaning.record_key())), "_key")
+    kept = materialize(keyed.distinct().join(seen.select(known.alias("_key")), "_key", "left_anti"))
     processed = cleaning.enrich(cleaning.fill_missing(kept, "merchant", rules.merchant_placeholder), rules)
     processed.write.mode("overwrite").parquet(f"{store}/processed/batch={batch}")
     kept.select("_key", "month").write.mode("overwrite").partitionBy("month").parquet(f"{store}/keys/batch={batch}")
@@ -118,9 +131,10 @@ def ingest_all(
     waiting = files.join(committed_files(spark, store), "source_file", "left_anti")
     numbered = number_rows(waiting, [F.col("_arrival"), F.col("source_file")], "_place")
     turns = numbered.select("source_file", F.floor((F.col("_place") - 1) / int(max_files)).cast("int").alias("_turn"))
-    staged = raw.join(turns, "source_file").repartitionByRange("_turn", "source_file", "transaction_id")
-    staged.write.partitionBy("_turn").parquet(arrivals)
     last = numbered.agg(F.max("_place").alias("n")).first()["n"] or 0
+    staged = raw.join(F.broadcast(turns) if last <= BROADCAST_FILES else turns, "source_file")
+    staged = staged.repartitionByRange("_turn", "source_file", "transaction_id")
+    staged.write.partitionBy("_turn").parquet(arrivals)
     runs = []
     for turn in range(-(-last // int(max_files))):
         rows = spark.read.schema(raw.schema).parquet(f"{arrivals}/_turn={turn}")

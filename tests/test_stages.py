@@ -37,6 +37,18 @@ def test_incremental_ingest_equals_one_batch_run(spark, odd, scratch):
     assert _rows(incremental.processed_table(spark, scratch)) == want
 
 
+def test_ingest_keeps_short_keys_and_knows_older_ones(spark, odd, scratch):
+    raw = raw_payments(spark, odd)
+    incremental.ingest_all(spark, raw, scratch, max_files=10_000)
+    keys = spark.read.parquet(f"{scratch}/keys/batch=0")
+    assert {len(r["_key"]) for r in keys.collect()} == {16}
+    # A store as it was written before: whole keys as text.
+    valid = cleaning.keep_positive(cleaning.keep_currencies(raw)).withColumn("_key", cleaning.record_key())
+    valid.select("_key", incremental._month().alias("month")).distinct().write.mode("overwrite").partitionBy("month").parquet(f"{scratch}/keys/batch=0")
+    runs = incremental.ingest_all(spark, raw.withColumn("source_file", F.concat(F.lit("again-"), "source_file")), scratch, max_files=10_000)
+    assert [run.rows_added for run in runs] == [0]
+
+
 def test_incremental_resumes_after_an_uncommitted_batch(spark, small, scratch):
     raw = raw_payments(spark, small)
     incremental.ingest_next(spark, raw, scratch, 200)
