@@ -81,6 +81,16 @@ def test_merchant_sets_are_counted_exactly(spark, small):
     assert baskets.merchants_together(processed.limit(0)).collect() == []
 
 
+def test_sets_of_many_equal_and_unequal_baskets(spark):
+    rng = random.Random(5)
+    held = [tuple(range(9))] * 300 + [tuple(x for x in range(12) if rng.random() < 0.6) for _ in range(60)] + [(3,), ()] * 20
+    frame = spark.createDataFrame([(list(b),) for b in held], "items array<int>")
+    want = Counter(s for b in held for n in range(1, len(b) + 1) for s in itertools.combinations(b, n))
+    for needed in (20, 301):
+        got = [(tuple(r["items"]), r["customers"]) for r in baskets.frequent_sets(frame, needed).collect()]
+        assert len(got) == len(dict(got)) and dict(got) == {s: n for s, n in want.items() if n >= needed}
+
+
 def test_only_payments_with_another_one_near_are_compared(spark):
     days = {"a": [1], "b": [1, 1], "c": [1, 2], "d": [1, 3], "e": [1, 5, 6]}
     rows = [(customer, "m", dt.date(2025, 1, day)) for customer, own in days.items() for day in own]
