@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from paylake.functions.calendar import ntz_epoch_micros
+from paylake.functions.calendar import MICROS_PER_HOUR, ntz_epoch_micros
 from paylake.functions.money import MONEY
 from paylake.operators import cleaning
 from paylake.operators.cleaning import PROCESSED_SQL
@@ -15,6 +15,9 @@ from paylake.sources.storage import materialize
 SECONDS_PER_DAY = 86_400
 # Look-back spans in hours, by the suffix of their columns.
 SPANS = {"24h": 24, "30d": 720}
+#: Payments of one customer that a single task goes through.
+BUSY_PAYMENTS = 250_000
+_PAYMENT = ("transaction_id", "customer_id", "timestamp", "amount_eur")
 
 
 def earlier_totals(instants: DataFrame) -> DataFrame:
@@ -59,14 +62,8 @@ def earlier_totals(instants: DataFrame) -> DataFrame:
     return running.groupBy("customer_id", "timestamp").agg(*totals)
 
 
-def payment_history_features(processed: DataFrame) -> DataFrame:
-    """Each payment with counts, spend and gaps over its customer's strictly earlier payments.
-
-    Payments at the same time don't see each other, and later payments never change a row. Without a
-    customer or a time the features are NULL, and the payment is nobody's earlier payment.
-    """
-    rows = materialize(processed.select("transaction_id", "customer_id", "timestamp", "amount_eur", "merchant"))
-    known = rows.where(F.col("customer_id").isNotNull() & F.col("timestamp").isNotNull())
+def _features_of_busy_customers(known: DataFrame) -> DataFrame:
+    """History features from :func:`earlier_totals`, for customers with too many payments for one task."""
     instants = known.groupBy("customer_id", "timestamp").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("amount_eur").cast(MONEY)).alias("cents")
     )
@@ -77,15 +74,55 @@ def payment_history_features(processed: DataFrame) -> DataFrame:
         spans.append((F.col("cents_0") - F.col(f"cents_{hours}")).cast("double").alias(f"spend_{name}_eur"))
     gap = (ntz_epoch_micros(F.col("timestamp")) - ntz_epoch_micros(F.col("previous"))) / F.lit(1_000_000)
     return (
-        rows.join(earlier_totals(instants), ["customer_id", "timestamp"], "left")
+        known.join(earlier_totals(instants), ["customer_id", "timestamp"], "left")
         .join(first, ["customer_id", "merchant"], "left")
-        .select(
-            "transaction_id", "customer_id", "timestamp", "amount_eur", *spans,
-            gap.alias("seconds_since_previous"), (F.col("first_here") == F.col("timestamp")).alias("new_merchant"),
-        )
+        .select(*_PAYMENT, *spans, gap.alias("seconds_since_previous"), (F.col("first_here") == F.col("timestamp")).alias("new_merchant"))
     )
 
 
+def _features_by_customer(known: DataFrame) -> DataFrame:
+    """History features from running totals over each customer's payments, all of a customer in one task."""
+    none = F.lit(0).cast(MONEY)
+    own = Window.partitionBy("customer_id").orderBy("at")
+
+    def earlier(hours: int):
+        """All payments more than ``hours`` before this one."""
+        return own.rangeBetween(Window.unboundedPreceding, -hours * MICROS_PER_HOUR - 1)
+
+    totals = [F.max("at").over(earlier(0)).alias("previous")]
+    for hours in (0, *SPANS.values()):
+        totals.append(F.count(F.lit(1)).over(earlier(hours)).alias(f"n_{hours}"))
+        totals.append(F.coalesce(F.sum(F.col("amount_eur").cast(MONEY)).over(earlier(hours)), none).alias(f"cents_{hours}"))
+    first = F.min("at").over(Window.partitionBy("customer_id", "merchant"))
+    running = known.withColumn("at", ntz_epoch_micros(F.col("timestamp"))).select(*_PAYMENT, "at", *totals, first.alias("first_here"))
+    spans = []
+    for name, hours in SPANS.items():
+        spans.append((F.col("n_0") - F.col(f"n_{hours}")).alias(f"payments_{name}"))
+        spans.append((F.col("cents_0") - F.col(f"cents_{hours}")).cast("double").alias(f"spend_{name}_eur"))
+    gap = (F.col("at") - F.col("previous")) / F.lit(1_000_000)
+    return running.select(*_PAYMENT, *spans, gap.alias("seconds_since_previous"), (F.col("first_here") == F.col("at")).alias("new_merchant"))
+
+
+def payment_history_features(processed: DataFrame, busy: int = BUSY_PAYMENTS) -> DataFrame:
+    """Each payment with counts, spend and gaps over its customer's strictly earlier payments.
+
+    Payments at the same time don't see each other, and later payments never change a row. Without a
+    customer or a time the features are NULL, and the payment is nobody's earlier payment. Customers with more than
+    ``busy`` payments are spread over many tasks.
+    """
+    rows = materialize(processed.select(*_PAYMENT, "merchant"))
+    dated = F.col("customer_id").isNotNull() & F.col("timestamp").isNotNull()
+    known = rows.where(dated)
+    many = materialize(known.groupBy("customer_id").count().where(F.col("count") > busy).select("customer_id"))
+    if many.isEmpty():
+        features = _features_by_customer(known)
+    else:
+        many = F.broadcast(many)
+        features = _features_by_customer(known.join(many, "customer_id", "left_anti"))
+        features = features.unionByName(_features_of_busy_customers(materialize(known.join(many, "customer_id", "left_semi"))))
+    return features.unionByName(rows.where(~dated).drop("merchant"), allowMissingColumns=True)
+
+
 def month_close_restatement(delivered: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per month of payment: count and revenue as known when the month closed (UTC), and as known now.
 

@@ -5,7 +5,7 @@ import math
 import pandas as pd
 from pyspark.sql import functions as F
 
-from paylake.operators import cleaning, customers, ranking, sketches
+from paylake.operators import cleaning, customers, history, ranking, sketches
 from paylake.sources.tables import raw_payments
 
 
@@ -111,3 +111,9 @@ def test_running_spend_spreads_a_hot_customer(spark):
     )
     hot_ranges = ranged.where(F.col("customer_id") == "HOT").select(F.spark_partition_id()).distinct().count()
     assert hot_ranges > 1
+
+
+def test_history_is_the_same_for_busy_customers(spark, odd):
+    processed = _processed(spark, odd)
+    rows = lambda busy: sorted(map(tuple, history.payment_history_features(processed, busy=busy).collect()), key=repr)
+    assert rows(0) == rows(4) == rows(10**9)
