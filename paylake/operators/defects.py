@@ -36,8 +36,9 @@ def inject_value(df: DataFrame, column: str, value, fraction: float, seed: int =
 
 
 def inject_duplicates(df: DataFrame, fraction: float = 0.02, seed: int = 42) -> DataFrame:
-    """Every row once, plus one exact copy of a seeded share of rows (UNION ALL)."""
-    return df.unionByName(df.where(picked(seed, "duplicate", fraction, *_row(df))))
+    """Every row once, plus one exact copy of a seeded share of rows; ``df`` is computed once."""
+    times = F.when(picked(seed, "duplicate", fraction, *_row(df)), F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))
+    return df.select("*", F.explode(times).alias("_time")).drop("_time")
 
 
 # Standard defect plan: (kind, column, value, fraction).

@@ -75,3 +75,9 @@ def test_generate_stage_round_trip(spark, scratch):
     copies = back.groupBy(*back.columns).count().where("count > 1").count()
     assert back.count() - 3000 == back.groupBy("transaction_id").count().where("count > 1").count() == copies
     assert _within_4_sigma(back.count() - 3000, 3000, 0.02)
+
+
+def test_copies_need_no_second_pass(spark):
+    copied = defects.inject_duplicates(synthetic.synthesize(spark, 100), 0.5)
+    assert copied._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    assert 100 < copied.count() < 200 and copied.distinct().count() == 100
