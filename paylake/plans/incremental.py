@@ -4,7 +4,7 @@ State lives in a store folder:
 
 - ``commits/batch=N``: the files of committed batch N (written last, so a batch
   counts only once its outputs are complete);
-- ``processed/batch=N``: the processed rows added by batch N;
+- ``processed/batch=N``: the processed rows added by batch N, with their record keys;
 - ``keys/batch=N/month=M``: record keys (half a SHA-256 of the ten business columns) of those rows, by month
   of payment. Copies of a record share its month, so a batch looks only at the months that it touches;
 - ``arrivals/...``: the rows waiting for ingest, laid out by batch, so that each batch reads only its own.
@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from paylake.operators import cleaning
 from paylake.operators.ranking import number_rows
 from paylake.rules import DEFAULT_RULES, Rules
-from paylake.schema import PROCESSED_SCHEMA
+from paylake.schema import BUSINESS_COLUMNS, PROCESSED_SCHEMA
 from paylake.sources.storage import exists, materialize
 
 _COMMIT_SCHEMA = T.StructType(
@@ -40,6 +40,8 @@ _KEY_SCHEMA = T.StructType(
 
 #: Delivered files whose names are sent to every task; more of them are joined by a shuffle.
 BROADCAST_FILES = 1_000_000
+#: Waiting batches that every task writes a file for; the rows of more batches are sorted by batch first.
+UNSORTED_BATCHES = 16
 
 
 def _short_key(hexadecimal):
@@ -104,11 +106,14 @@ def ingest_next(
     known = F.when(F.length("_key") > 16, _short_key(F.col("_key").cast("string"))).otherwise(F.col("_key"))
     # Dealt by key once, the rows are compared with each other and with those of earlier batches.
     keyed = cleaning.equal_together(valid.withColumn("_key", _short_key(cleaning.record_key())), "_key")
-    kept = materialize(keyed.distinct().join(seen.select(known.alias("_key")), "_key", "left_anti"))
-    processed = cleaning.enrich(cleaning.fill_missing(kept, "merchant", rules.merchant_placeholder), rules)
+    kept = keyed.distinct().join(seen.select(known.alias("_key")), "_key", "left_anti")
+    filled = cleaning.fill_missing(kept, "merchant", rules.merchant_placeholder)
+    processed = filled.select(*BUSINESS_COLUMNS, "_key").withColumns(cleaning.feature_columns(rules))
     processed.write.mode("overwrite").parquet(f"{store}/processed/batch={batch}")
-    kept.select("_key", "month").write.mode("overwrite").partitionBy("month").parquet(f"{store}/keys/batch={batch}")
-    added_rows = spark.read.parquet(f"{store}/processed/batch={batch}").count()
+    written = spark.read.parquet(f"{store}/processed/batch={batch}")
+    keys = written.select("_key", _month().alias("month"))
+    keys.write.mode("overwrite").partitionBy("month").parquet(f"{store}/keys/batch={batch}")
+    added_rows = written.count()
     pending.write.mode("overwrite").parquet(f"{store}/commits/batch={batch}")
     return IngestRun(batch, files, added_rows)
 
@@ -133,10 +138,12 @@ def ingest_all(
     turns = numbered.select("source_file", F.floor((F.col("_place") - 1) / int(max_files)).cast("int").alias("_turn"))
     last = numbered.agg(F.max("_place").alias("n")).first()["n"] or 0
     staged = raw.join(F.broadcast(turns) if last <= BROADCAST_FILES else turns, "source_file")
-    staged = staged.repartitionByRange("_turn", "source_file", "transaction_id")
+    batches = -(-last // int(max_files))
+    if batches > UNSORTED_BATCHES:
+        staged = staged.repartitionByRange("_turn", "source_file", "transaction_id")
     staged.write.partitionBy("_turn").parquet(arrivals)
     runs = []
-    for turn in range(-(-last // int(max_files))):
+    for turn in range(batches):
         rows = spark.read.schema(raw.schema).parquet(f"{arrivals}/_turn={turn}")
         runs.append(ingest_next(spark, rows, store, max_files, rules))
     return runs

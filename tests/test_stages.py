@@ -84,3 +84,10 @@ def test_a_second_run_replaces_the_outputs_of_the_first(spark, small, scratch):
         end_to_end.run_end_to_end(spark, part, root, stop_after="category_summary")
     end_to_end.run_end_to_end(spark, raw, root)
     assert spark.read.parquet(f"{root}/processed").count() == cleaning.process(raw).count()
+
+
+def test_ingest_stores_rows_and_keys_once(spark, small, scratch):
+    incremental.ingest_all(spark, raw_payments(spark, small), scratch, max_files=10_000)
+    stored = spark.read.parquet(f"{scratch}/processed/batch=0")
+    assert _rows(stored.select("_key")) == _rows(spark.read.parquet(f"{scratch}/keys/batch=0").select("_key"))
+    assert "_key" not in incremental.processed_table(spark, scratch).columns
