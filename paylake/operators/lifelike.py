@@ -10,6 +10,8 @@ Payments are dealt to blocks of bounded size by a hash, and parts are swapped in
 does it, whatever values are frequent.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -21,11 +23,14 @@ from paylake.sources.storage import materialize
 
 #: Payments in a block: one task sorts a block, and swaps need choice within each currency and country.
 ROWS_PER_BLOCK = 20_000
+#: Invented payments that are sent to every task to look for real ones at the same time.
+BROADCAST_ROWS = 100_000
 
 
 def _unused_prefix(raw: DataFrame) -> str:
     """A prefix that no id of ``raw`` has, also if ``raw`` was invented itself."""
-    number = lambda c: F.max(F.regexp_extract(c, r"^NEW(\d{1,18})-", 1).try_cast("long"))
+    made = r"^NEW(\d{1,18})-"
+    number = lambda c: F.max(F.when(F.col(c).rlike(made), F.regexp_extract(c, made, 1).cast("long")))
     used = raw.agg(F.greatest(number("transaction_id"), number("customer_id"))).first()[0]
     return f"NEW{1 if used is None else used + 1}-"
 
@@ -62,9 +67,9 @@ def invent_payments(processed: DataFrame, raw: DataFrame, seed: int = 42, rules:
         ahead("amount", 2).alias("_amount"),
         F.to_date(ahead("timestamp", 3)).alias("_day"),
     )
-    customer = F.format_string("%sCUST%016x", F.lit(prefix), F.xxhash64(salt, F.lit("customer"), "_customer"))
+    customer = F.concat(F.lit(f"{prefix}CUST"), F.lpad(F.lower(F.hex(F.xxhash64(salt, F.lit("customer"), "_customer"))), 16, "0"))
     made = swapped.select(
-        F.format_string("%sTXN%d-%06d", F.lit(prefix), "_block", "_place").alias("transaction_id"),
+        F.concat(F.lit(f"{prefix}TXN"), "_block", F.lit("-"), F.lpad(F.col("_place").cast("string"), 6, "0")).alias("transaction_id"),
         F.when(F.col("_customer").isNotNull(), customer).alias("customer_id"),
         F.greatest(F.round("_amount", 2), F.lit(0.01)).alias("amount"),
         *[c for c in BUSINESS_COLUMNS if c not in ("transaction_id", "customer_id", "amount")],
@@ -77,17 +82,22 @@ def invent_payments(processed: DataFrame, raw: DataFrame, seed: int = 42, rules:
 def _at_new_times(made: DataFrame, raw: DataFrame, seed: int, rules: Rules) -> DataFrame:
     """Rows at a drawn second of their hour and weekday, in the week of ``_day``; drawn again while it is that of a real payment."""
     taken = raw.select("timestamp", F.coalesce("merchant", F.lit(rules.merchant_placeholder)).alias("merchant"), "amount")
-    taken = materialize(taken.where(F.col("timestamp").isNotNull() & (F.col("amount") > 0)).distinct())
+    taken = taken.where(F.col("timestamp").isNotNull() & (F.col("amount") > 0))
     own = F.to_date("timestamp")
     monday = F.date_sub(F.coalesce("_day", own), F.weekday(F.coalesce("_day", own)))
     second = F.hour("timestamp") * 3600 + bounded(seed, "second", 3600, F.col("transaction_id"), F.col("_tries"))
     moved = F.timestamp_add("SECOND", second, F.date_add(monday, F.weekday(own)).cast("timestamp_ntz"))
     keys = ["timestamp", "merchant", "amount"]
+    done, few = [], False
     while True:
         timed = made.withColumn("_hour", F.col("timestamp")).withColumn("timestamp", moved)
-        clashes = timed.join(taken, keys, "left_semi").select("transaction_id", F.lit(1).alias("_clash"))
+        # A few rows go to the real payments; many meet them in a shuffle.
+        clashes = taken.join(F.broadcast(timed), keys).select(*timed.columns).distinct() if few else timed.join(taken, keys, "left_semi")
         clashes = materialize(clashes)
-        if clashes.isEmpty():
-            return timed
-        made = made.join(clashes, "transaction_id", "left").withColumn("_tries", F.col("_tries") + F.coalesce("_clash", F.lit(0)))
-        made = materialize(made.drop("_clash"))
+        again = clashes.count()
+        if not again:
+            return reduce(DataFrame.unionByName, [*done, timed])
+        few = again <= BROADCAST_ROWS
+        ids = clashes.select("transaction_id")
+        done.append(timed.join(F.broadcast(ids) if few else ids, "transaction_id", "left_anti"))
+        made = clashes.withColumn("timestamp", F.col("_hour")).withColumn("_tries", F.col("_tries") + 1).select(*made.columns)

@@ -1,5 +1,6 @@
 """Tables made for others: pseudonyms, the star schema and invented payments."""
 
+import datetime as dt
 import hashlib
 import hmac
 import math
@@ -10,6 +11,7 @@ import pytest
 from paylake import jobs
 from paylake.operators import cleaning, lifelike
 from paylake.plans import pseudonyms, star_schema
+from paylake.rules import DEFAULT_RULES
 from paylake.schema import BUSINESS_COLUMNS
 from paylake.sources.tables import DISPUTE_CASES, load, raw_payments
 
@@ -93,3 +95,16 @@ def test_inventing_again(spark, small):
     third = lifelike.invent_payments(processed.limit(50), once, seed=1)
     assert third.join(once, "transaction_id").count() == 0
     assert lifelike.invent_payments(processed.limit(0), raw.limit(0)).count() == 0
+
+
+def test_times_of_real_payments_are_drawn_again(spark, monkeypatch):
+    hour = dt.datetime(2025, 3, 5, 14)
+    # Made-up payments: every second one of the hour's seconds is taken.
+    raw = spark.createDataFrame([(hour + dt.timedelta(seconds=s), "m", 5.0) for s in range(0, 3600, 2)] * 2, "timestamp timestamp_ntz, merchant string, amount double")
+    made = spark.createDataFrame([(f"t{i}", hour, "m", 5.0, hour.date(), 0) for i in range(40)], "transaction_id string, timestamp timestamp_ntz, merchant string, amount double, _day date, _tries int")
+    found = []
+    for limit in (0, 1000):
+        monkeypatch.setattr(lifelike, "BROADCAST_ROWS", limit)
+        found.append(sorted((r["transaction_id"], r["timestamp"]) for r in lifelike._at_new_times(made, raw, 1, DEFAULT_RULES).collect()))
+    assert found[0] == found[1] and len({i for i, _ in found[0]}) == len(found[0]) == 40
+    assert all(t.replace(minute=0, second=0) == hour and t.second % 2 for _, t in found[0])
