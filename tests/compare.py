@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-TABLES = ("payment_raw", "payment_csv_lines", "fx_rates", "dispute_cases", "payment_reversals")
+TABLES = ("payment_raw", "payment_csv_lines", "fx_rates", "dispute_cases", "payment_reversals", "documents", "labels", "benchmark")
 
 
 def data_root() -> str:
