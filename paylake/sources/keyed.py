Shuffle merged records once in latest_record_per_transaction

Symptom: Each merge into the stored table sent its changes over the network twice, and several buckets could land in one task.
Evidence: For 3.1 million rows (0.07 GB) the query shuffled 699 MB, took 901 CPU seconds a GB, and its largest task held 336 MB.
Fix: Changes go straight to their bucket, one task each, and are combined there with the stored rows; only buckets whose keys repeat much are combined before that.
Effect: at 1 GB of input CPU 1785 -> 1574 s, shuffle 6.98 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.14 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 604 -> 302 MB; at 6 GB of input CPU 7991 -> 6268 s, shuffle 42.07 -> 23.16 GB, spill 2.52 -> 0.00 GB, read 14.05 -> 14.05 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 906 -> 302 MB; with hot keys, at 1 GB of input CPU 1722 -> 1231 s, shuffle 6.83 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.10 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 604 -> 302 MB.

@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 
 from paylake.sources.storage import exists, materialize
 
+#: Changes per different key of a bucket above which its changes are combined before they are brought together.
+MOST_ROWS_PER_KEY = 1.5
+
 
 @dataclass
 class KeyedTable:
@@ -52,18 +55,26 @@ class KeyedTable:
     def merge(self, changes: DataFrame, version: int) -> list[int]:
         """Merges ``changes`` as merge number ``version``; returns the buckets written, none if that merge already counts.
 
-        Changes of one key are combined before they are dealt to buckets, so a key may have any number.
+        Changes are dealt to their buckets as they are and combined there with the stored rows. Only in buckets
+        where keys repeat much are the changes of a key combined before that, so a key may have any number.
         """
         last = self.version()
         if version <= last:
             return []
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int").alias("bucket")
-        changes = self._fold(changes.select(*self.schema.fieldNames(), F.lit(True).alias("_merged")), *self.keys)
-        changes = materialize(changes.select("*", bucket, F.lit(True).alias("_merged")))
-        touched = {r["bucket"] for r in changes.select("bucket").distinct().collect()}
+        changes = materialize(changes.select(*self.schema.fieldNames(), bucket, F.lit(True).alias("_merged")))
+        counts = changes.groupBy("bucket").agg(
+            F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(F.xxhash64(*self.keys)).alias("different")
+        ).collect()
+        touched = {r["bucket"] for r in counts}
+        crowded = [r["bucket"] for r in counts if r["rows"] > MOST_ROWS_PER_KEY * r["different"]]
+        if crowded:
+            repeated = F.col("bucket").isin(crowded)
+            combined = self._fold(changes.where(repeated), "bucket", *self.keys).withColumn("_merged", F.lit(True))
+            changes = changes.where(~repeated).unionByName(combined)
         writers = self._writers(last)
         stored = self._rows({b: v for b, v in writers.items() if b in touched}).select("*", bucket, F.lit(False).alias("_merged"))
-        merged = self._fold(stored.unionByName(changes).repartition("bucket"), "bucket", *self.keys)
+        merged = self._fold(stored.unionByName(changes).repartitionById(self.buckets, "bucket"), "bucket", *self.keys)
         merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/rows/version={version}")
         writers |= dict.fromkeys(touched, version)
         kept = self.spark.createDataFrame(sorted(writers.items()), "bucket int, writer long")

@@ -59,6 +59,18 @@ def test_order_and_sums_decide_what_stays(spark, scratch):
     assert _rows(sums.read()) == [("a", 4, 1), (None, 8, 1)]
 
 
+def test_only_changes_of_crowded_buckets_are_combined_twice(spark, scratch, monkeypatch):
+    combined, fold = [], KeyedTable._fold
+    monkeypatch.setattr(KeyedTable, "_fold", lambda self, rows, *keys: combined.append(rows.count()) or fold(self, rows, *keys))
+    table = _table(spark, scratch, order=("at",), buckets=4)
+    table.merge(_changes(spark, [(str(i), i, 0) for i in range(400)] + [(None, 1, 0), (None, 2, 1)]), 0)
+    assert combined == [402]
+    table.merge(_changes(spark, [(str(i), -i, 1) for i in range(400)] + [("often", i, i) for i in range(1000)]), 1)
+    first, last = combined[1:]
+    assert 1000 < first < 1300 and last == 401 + 401
+    assert _rows(table.read()) == _rows(_changes(spark, [(str(i), -i, 1) for i in range(400)] + [(None, 2, 1), ("often", 999, 999)]))
+
+
 def test_latest_records_do_not_depend_on_the_deliveries(spark, odd, scratch):
     raw = raw_payments(spark, odd)
     table = latest.latest_table(spark, scratch, buckets=3)
